@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import reports
+from tillsight.operators import dashboard, lookups, reports
 from tillsight.sources.store import load_store
 
 FROM, TO, AS_OF = reports.DEFAULT_FROM, reports.DEFAULT_TO, reports.DEFAULT_TO
@@ -95,3 +95,96 @@ def month_to_date_sales_report(spark, location, as_of=AS_OF):
 
 def profit_margin_report(spark, location):
     return reports.profit_margin(_store(spark, location, "transactions", "transaction_items"))
+
+
+# Dashboard figures and alert lists.
+
+
+def stock_alert_counts_report(spark, location, as_of=AS_OF):
+    return dashboard.stock_alert_counts(_store(spark, location, "products"), as_of)
+
+
+def receivables_summary_report(spark, location, q=None):
+    return dashboard.receivables_summary(_store(spark, location, "customers"), q)
+
+
+def hourly_sales_report(spark, location):
+    return dashboard.hourly_sales(_store(spark, location, "transactions"))
+
+
+def hourly_sales_dense_report(spark, location, day=AS_OF):
+    return dashboard.hourly_sales_dense(_store(spark, location, "transactions"), day)
+
+
+def trailing_daily_sales_report(spark, location, as_of=AS_OF, days=7):
+    return dashboard.trailing_daily_sales(_store(spark, location, "transactions"), as_of, days)
+
+
+def top_products_report(spark, location, k=10):
+    return dashboard.top_products(_store(spark, location, "transactions", "transaction_items"), k)
+
+
+def low_stock_alerts_report(spark, location, k=8):
+    return dashboard.low_stock_alerts(_store(spark, location, "products", "categories"), k)
+
+
+def expiry_alerts_report(spark, location, as_of=AS_OF, days=14, k=8):
+    return dashboard.expiry_alerts(_store(spark, location, "products"), as_of, days, k)
+
+
+def payment_mix_report(spark, location):
+    return dashboard.payment_mix(_store(spark, location, "transactions"))
+
+
+def cash_fund_balance_report(spark, location):
+    return dashboard.cash_fund_balance(_store(spark, location, "cash_fund"))
+
+
+def z_reading_report(spark, location):
+    return dashboard.z_reading(_store(spark, location, "transactions"))
+
+
+def dashboard_snapshot_report(spark, location, as_of=AS_OF):
+    s = _store(spark, location, "transactions", "transaction_items", "products", "categories", "customers", "cash_fund")
+    return dashboard.dashboard_snapshot(s, as_of)
+
+
+# Lookups.
+def search_products_report(spark, location, q=None, category_id=None, low_only=False, expiry_days=0, as_of=AS_OF,
+                           limit=500):
+    s = _store(spark, location, "products", "categories")
+    return lookups.search_products(s, q, category_id, low_only, expiry_days, as_of, limit)
+
+
+def product_status_report(spark, location, as_of=AS_OF):
+    return lookups.product_status(_store(spark, location, "products"), as_of)
+
+
+def search_customers_report(spark, location, q=None):
+    return lookups.search_customers(_store(spark, location, "customers"), q)
+
+
+def list_transactions_report(spark, location, date_from=FROM, date_to=TO, status=None, limit=100):
+    s = _store(spark, location, "transactions", "transaction_items", "users", "customers")
+    return lookups.list_transactions(s, date_from, date_to, status, limit)
+
+
+def transaction_detail_report(spark, location, ids=None):
+    s = _store(spark, location, "transactions", "transaction_items", "users", "customers")
+    return lookups.transaction_detail(s, ids)
+
+
+def list_expenses_report(spark, location, date_from=FROM, date_to=TO):
+    return lookups.list_expenses(_store(spark, location, "expenses", "users"), date_from, date_to)
+
+
+def list_users_report(spark, location):
+    return lookups.list_users(_store(spark, location, "users"))
+
+
+def dimension_values_report(spark, location):
+    return lookups.dimension_values(_store(spark, location, "categories", "users", "customers"))
+
+
+def customer_statement_report(spark, location, customer_id=None, k=50):
+    return lookups.customer_statement(_store(spark, location, "credit_ledger", "users"), customer_id, k)

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import dashboard, lookups, reports
+from tillsight.operators import checkout, dashboard, lookups, posting, reports
+from tillsight.plans import checkout as plan_checkout
 from tillsight.sources.store import load_store
 
 FROM, TO, AS_OF = reports.DEFAULT_FROM, reports.DEFAULT_TO, reports.DEFAULT_TO
@@ -188,3 +189,75 @@ def dimension_values_report(spark, location):
 
 def customer_statement_report(spark, location, customer_id=None, k=50):
     return lookups.customer_statement(_store(spark, location, "credit_ledger", "users"), customer_id, k)
+
+
+# Checkout in bulk.
+def _checkout_parts(spark, location):
+    s = _store(spark, location, "form_posts", "products", "customers", "transactions")
+    reqs = checkout.checkout_requests(s.form_posts)
+    return s, reqs, checkout.explode_carts(reqs)
+
+
+def explode_carts_job(spark, location):
+    return _checkout_parts(spark, location)[2]
+
+
+def cart_rejects_job(spark, location):
+    _, reqs, _ = _checkout_parts(spark, location)
+    return checkout.cart_rejects(reqs)
+
+
+def consolidate_carts_job(spark, location):
+    s, _, lines = _checkout_parts(spark, location)
+    return checkout.consolidate_carts(lines, s.products)
+
+
+def price_lines_job(spark, location):
+    s, _, lines = _checkout_parts(spark, location)
+    return checkout.price_lines(lines, s.products)
+
+
+def price_orders_job(spark, location):
+    s, reqs, lines = _checkout_parts(spark, location)
+    return checkout.price_orders(reqs, checkout.price_lines(lines, s.products))
+
+
+def validate_sales_job(spark, location):
+    s, reqs, lines = _checkout_parts(spark, location)
+    return checkout.validate_sales(reqs, lines, s.products, s.customers)
+
+
+def admit_sales_job(spark, location):
+    s, reqs, lines = _checkout_parts(spark, location)
+    valid = checkout.validate_sales(reqs, lines, s.products, s.customers).where("valid").select("seq")
+    orders = checkout.price_orders(reqs, checkout.price_lines(lines, s.products))
+    fields = checkout.request_fields(reqs)
+    demands = checkout.admission_demands(valid, lines, orders, fields, s.products, s.customers)
+    return checkout.admit_sales(valid, demands)
+
+
+def assign_reference_numbers_job(spark, location):
+    s, reqs, _ = _checkout_parts(spark, location)
+    return checkout.assign_reference_numbers(reqs, s.transactions)
+
+
+def checkout_batch_job(spark, location):
+    s = _store(spark, location, "form_posts", "products", "customers", "transactions", "transaction_items",
+               "stock_movements", "credit_ledger")
+    return plan_checkout.checkout_batch(s).decisions
+
+
+def post_sales_job(spark, location):
+    s = _store(spark, location, "transactions", "transaction_items", "customers", "products", "stock_movements",
+               "credit_ledger")
+    return posting.post_sales(s).result
+
+
+def void_batch_job(spark, location):
+    s = _store(spark, location, "form_posts", "transactions", "transaction_items", "customers", "products",
+               "stock_movements")
+    return posting.void_sales(s).result
+
+
+def purge_pending_job(spark, location):
+    return posting.purge_pending(_store(spark, location, "transactions", "transaction_items")).result

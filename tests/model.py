@@ -131,3 +131,64 @@ def checkout_model(location):
                 if method == "utang":
                     bal[cid] += grand
     return checks, admitted
+
+
+def credit_model(location):
+    posts = table(location, "form_posts")
+    customers = {c["id"]: c for c in table(location, "customers")}
+    bal = {k: c["balance"] for k, c in customers.items()}
+    out = {}
+    for r in requests(posts, "customers", {"pay", "add-charge"}):
+        cid, amt, kind = read_int(r["post"]["customer_id"]), read_money(r["post"]["amount"]), r["action"]
+        if amt <= 0:
+            out[r["seq"]] = (False, "bad_amount", Decimal("0.00"), None)
+        elif cid not in customers:
+            out[r["seq"]] = (False, "unknown_customer", Decimal("0.00"), None)
+        elif kind == "pay":
+            if bal[cid] <= 0:
+                out[r["seq"]] = (False, "no_debt", Decimal("0.00"), None)
+            else:
+                a = min(amt, bal[cid])
+                bal[cid] -= a
+                out[r["seq"]] = (True, None, a, bal[cid])
+        elif bal[cid] + amt > customers[cid]["credit_limit"]:
+            out[r["seq"]] = (False, "over_limit", Decimal("0.00"), None)
+        else:
+            bal[cid] += amt
+            out[r["seq"]] = (True, None, amt, bal[cid])
+    return out
+
+
+def fund_model(location):
+    posts = table(location, "form_posts")
+    fund = sorted(table(location, "cash_fund"), key=lambda r: r["id"])
+    b = fund[-1]["balance"] if fund else Decimal("0.00")
+    out = {}
+    for r in requests(posts, "cashfund", {"save"}):
+        t = clean_text(r["post"]["type"])
+        t = "add" if t is None else t
+        a = read_money(r["post"]["amount"])
+        if t not in ("open", "add", "remove", "close"):
+            out[r["seq"]] = (False, "bad_type", None)
+        elif a < 0:
+            out[r["seq"]] = (False, "bad_amount", None)
+        else:
+            b = b + a if t in ("open", "add") else max(Decimal("0.00"), b - a)
+            out[r["seq"]] = (True, None, b)
+    return out
+
+
+def restock_model(location):
+    posts = table(location, "form_posts")
+    stock = {p["id"]: p["stock_qty"] for p in table(location, "products")}
+    out = {}
+    for r in requests(posts, "products", {"restock"}):
+        pid, q = read_int(r["post"]["product_id"]), read_int(r["post"]["qty"])
+        if q <= 0:
+            out[r["seq"]] = (False, "bad_qty", None, None)
+        elif pid not in stock:
+            out[r["seq"]] = (False, "bad_product", None, None)
+        else:
+            out[r["seq"]] = (True, None, stock[pid], stock[pid] + q)
+            stock[pid] += q
+    return out

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import checkout, dashboard, lookups, posting, reports
+from tillsight.operators import checkout, dashboard, ledgers, lookups, posting, reports
 from tillsight.plans import checkout as plan_checkout
 from tillsight.sources.store import load_store
 
@@ -261,3 +261,29 @@ def void_batch_job(spark, location):
 
 def purge_pending_job(spark, location):
     return posting.purge_pending(_store(spark, location, "transactions", "transaction_items")).result
+
+
+# Ledgers.
+def stock_ledger_job(spark, location):
+    return ledgers.stock_ledger(_store(spark, location, "stock_movements").stock_movements)
+
+
+def reconcile_stock_job(spark, location):
+    s = _store(spark, location, "products", "stock_movements")
+    return ledgers.reconcile_stock(s.products, s.stock_movements)
+
+
+def restock_batch_job(spark, location):
+    return ledgers.restock(_store(spark, location, "form_posts", "products", "stock_movements")).result
+
+
+def credit_batch_job(spark, location):
+    return ledgers.credit_batch(_store(spark, location, "form_posts", "customers", "credit_ledger")).result
+
+
+def fund_batch_job(spark, location):
+    return ledgers.fund_batch(_store(spark, location, "form_posts", "cash_fund")).result
+
+
+def credit_balance_replay_job(spark, location):
+    return ledgers.credit_balance_replay(_store(spark, location, "credit_ledger", "transactions", "customers"))

@@ -50,7 +50,7 @@ def read_money(c, precision: int = 12) -> Column:
 def read_date(c) -> Column:
     """The cleaned text as a date when it is a real date written exactly ``yyyy-MM-dd``, else NULL."""
     s = clean_text(c)
-    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def _accent_table() -> tuple[str, str, str]:

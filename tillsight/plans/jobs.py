@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import checkout, dashboard, ledgers, lookups, posting, reports
+from tillsight.operators import audit, checkout, dashboard, ledgers, lookups, maintenance, posting, quality, reports
 from tillsight.plans import checkout as plan_checkout
-from tillsight.sources.store import load_store
+from tillsight.session import work_dir
+from tillsight.sources import sinks
+from tillsight.sources.store import load_store, table_row_counts
+from tillsight.streaming import live
 
 FROM, TO, AS_OF = reports.DEFAULT_FROM, reports.DEFAULT_TO, reports.DEFAULT_TO
 
@@ -287,3 +290,168 @@ def fund_batch_job(spark, location):
 
 def credit_balance_replay_job(spark, location):
     return ledgers.credit_balance_replay(_store(spark, location, "credit_ledger", "transactions", "customers"))
+
+
+# Data quality and upkeep.
+_STORED = ("categories", "users", "products", "customers", "transactions", "transaction_items", "stock_movements",
+           "credit_ledger", "expenses", "cash_fund")
+
+
+def domain_violations_job(spark, location):
+    return quality.domain_violations(_store(spark, location, *_STORED))
+
+
+def unique_violations_job(spark, location):
+    return quality.unique_violations(_store(spark, location, *_STORED))
+
+
+def orphan_rows_job(spark, location):
+    return quality.orphan_rows(_store(spark, location, *_STORED[:8]))
+
+
+def reconcile_header_totals_job(spark, location):
+    return quality.reconcile_header_totals(_store(spark, location, "transactions", "transaction_items"))
+
+
+def cleanse_product_posts_job(spark, location):
+    return quality.cleanse_product_posts(_store(spark, location, "form_posts").form_posts)
+
+
+def deactivate_records_job(spark, location):
+    return maintenance.deactivate_records(_store(spark, location, "form_posts", "products", "customers", "users")).result
+
+
+def guard_product_deletes_job(spark, location):
+    s = _store(spark, location, "products", "transactions", "transaction_items", "stock_movements")
+    return maintenance.guard_product_deletes(s).result
+
+
+def product_upsert_job(spark, location):
+    return maintenance.product_upsert(_store(spark, location, "form_posts", "products", "categories")).result
+
+
+def customer_upsert_job(spark, location):
+    return maintenance.customer_upsert(_store(spark, location, "form_posts", "customers")).result
+
+
+def user_upsert_job(spark, location):
+    return maintenance.user_upsert(_store(spark, location, "form_posts", "users")).result
+
+
+def expense_upsert_job(spark, location):
+    return maintenance.expense_upsert(_store(spark, location, "form_posts", "expenses")).result
+
+
+def expense_delete_job(spark, location):
+    out = maintenance.expense_delete(_store(spark, location, "form_posts", "expenses"))
+    return out.select("id", "user_id", "amount", "expense_date")
+
+
+def touch_headers_job(spark, location):
+    """Headers touched by their lines, taking each line to arrive with its header's sale."""
+    from pyspark.sql import functions as F
+
+    s = _store(spark, location, "transactions", "transaction_items")
+    arrivals = s.transaction_items.join(
+        s.transactions.select(F.col("id").alias("transaction_id"), F.col("created_at").alias("arrived_at")),
+        "transaction_id",
+    ).select("transaction_id", "arrived_at")
+    return maintenance.touch_headers(s.transactions, arrivals).select("id", "created_at", "updated_at")
+
+
+def last_login_job(spark, location):
+    return maintenance.last_login(_store(spark, location, "form_posts", "users"))
+
+
+def stock_change_audit_job(spark, location):
+    s = _store(spark, location, "stock_movements", "products")
+    return audit.stock_change_audit(s.stock_movements, s.products)
+
+
+def audit_trail_job(spark, location):
+    s = _store(spark, location, "stock_movements", "products", "form_posts", "transactions", "transaction_items",
+               "users", "customers")
+    return audit.audit_trail(s, ledgers.restock(s).result, posting.void_sales(s).result)
+
+
+# Sinks and streams. Each run writes under a new folder of the checkpoint root.
+def load_store_job(spark, location):
+    return table_row_counts(load_store(spark, location))
+
+
+def export_report_csv_job(spark, location, date_from=FROM, date_to=TO, output=None):
+    output = output or work_dir(spark, "payment-report-csv")
+    report = reports.sales_by_payment(_store(spark, location, *_SALES), date_from, date_to)
+    ddl = "payment_method string, transactions bigint, total_amount decimal(24,2)"
+    if not sinks.export_csv(report, output):
+        return spark.createDataFrame([], ddl)
+    return sinks.read_csv_report(spark, output, ddl)
+
+
+def export_receipts_json_job(spark, location, output=None):
+    output = output or work_dir(spark, "receipts-json")
+    s = _store(spark, location, "transactions", "transaction_items", "users", "customers")
+    docs = sinks.receipt_documents(s)
+    sinks.export_json(docs, output)
+    return sinks.receipt_summary(spark.read.schema(docs.schema).json(output))
+
+
+def partition_sales_history_job(spark, location, output=None):
+    output = output or work_dir(spark, "sales-history")
+    heads, lines = sinks.sale_history(_store(spark, location, "transactions", "transaction_items"))
+    sinks.write_partitioned(heads, f"{output}/transactions", "sale_date")
+    sinks.write_partitioned(lines, f"{output}/transaction_items", "sale_date")
+    return sinks.history_report(
+        spark.read.parquet(f"{output}/transactions"), spark.read.parquet(f"{output}/transaction_items")
+    )
+
+
+def end_of_day_close_job(spark, location, output=None):
+    """Close every day: writes the summary, register readings, top ten products and hourly sales."""
+    output = output or work_dir(spark, "day-close")
+    close = dashboard.end_of_day_close(_store(spark, location, "transactions", "transaction_items", "expenses",
+                                              "cash_fund"))
+    for name in ("summary", "z_reading", "top_products", "hourly_sales"):
+        getattr(close, name).write.mode("overwrite").parquet(f"{output}/{name}")
+    return spark.read.schema(close.summary.schema).parquet(f"{output}/summary")
+
+
+def _stream_dirs(spark, name):
+    base = work_dir(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def ingest_form_posts_job(spark, location):
+    out, chk = _stream_dirs(spark, "post-log")
+    live.ingest_form_posts(spark, location, out, chk)
+    return live.read_post_log(spark, out)
+
+
+def live_sales_job(spark, location):
+    out, chk = _stream_dirs(spark, "live-sales")
+    live.live_sales(spark, location, out, chk)
+    return live.read_live_sales(spark, out)
+
+
+def live_inventory_job(spark, location):
+    out, chk = _stream_dirs(spark, "live-inventory")
+    live.live_inventory(spark, location, out, chk)
+    return live.read_live_inventory(spark, out, _store(spark, location, "products").products)
+
+
+def live_transaction_status_job(spark, location):
+    out, chk = _stream_dirs(spark, "live-status")
+    live.live_transaction_status(spark, location, out, chk)
+    return live.read_transaction_status(spark, out, _store(spark, location, "transactions").transactions)
+
+
+def live_credit_job(spark, location):
+    out, chk = _stream_dirs(spark, "live-credit")
+    live.live_credit(spark, location, _store(spark, location, "customers").customers, out, chk)
+    return live.read_live_credit(spark, out)
+
+
+def live_cash_fund_job(spark, location):
+    out, chk = _stream_dirs(spark, "live-fund")
+    live.live_cash_fund(spark, location, _store(spark, location, "cash_fund").cash_fund, out, chk)
+    return live.read_live_cash_fund(spark, out)

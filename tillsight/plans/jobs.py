@@ -11,8 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import audit, checkout, dashboard, ledgers, lookups, maintenance, posting, quality, reports
+from tillsight.operators import (
+    audit,
+    checkout,
+    dashboard,
+    ledgers,
+    lookups,
+    maintenance,
+    posting,
+    quality,
+    reports,
+    security,
+)
 from tillsight.plans import checkout as plan_checkout
+from tillsight.plans import events
 from tillsight.session import work_dir
 from tillsight.sources import sinks
 from tillsight.sources.store import load_store, table_row_counts
@@ -455,3 +467,13 @@ def live_cash_fund_job(spark, location):
     out, chk = _stream_dirs(spark, "live-fund")
     live.live_cash_fund(spark, location, _store(spark, location, "cash_fund").cash_fund, out, chk)
     return live.read_live_cash_fund(spark, out)
+
+
+def throttled_attempts_job(spark, location, max_attempts=5, seconds=300):
+    return security.throttled_attempts(_store(spark, location, "form_posts").form_posts, max_attempts, seconds)
+
+
+def change_events_job(spark, location):
+    s = _store(spark, location, "form_posts", "transactions", "transaction_items", "products", "categories",
+               "customers", "users", "cash_fund", "stock_movements", "credit_ledger")
+    return events.change_events(s)

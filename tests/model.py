@@ -192,3 +192,93 @@ def restock_model(location):
             out[r["seq"]] = (True, None, stock[pid], stock[pid] + q)
             stock[pid] += q
     return out
+
+
+def cart_model(location):
+    """Kept lines, merged lines, priced lines and order totals per the store's checkout rules."""
+    posts = table(location, "form_posts")
+    products = {p["id"]: p for p in table(location, "products")}
+    kept, merged, priced, orders = {}, {}, {}, {}
+    for r in requests(posts, "transactions", {"create"}):
+        seq = r["seq"]
+        _, lines = cart_lines(r["post"]["items"])
+        sums = {}
+        ok, sub = True, Decimal("0.00")
+        for ln, pid, qty, disc in lines:
+            kept[(seq, ln)] = (pid, qty, disc)
+            sums[pid] = sums.get(pid, 0) + qty
+            p = products.get(pid)
+            if p and p["is_active"]:
+                lt = line_total(p["sell_price"], qty, disc)
+                priced[(seq, ln)] = (p["name"], p["sell_price"], p["buy_price"], lt, True)
+                sub += lt
+            else:
+                priced[(seq, ln)] = (None, None, None, None, False)
+                ok = False
+        for pid, req in sums.items():
+            if pid in products:
+                q = min(req, products[pid]["stock_qty"])
+                if q >= 1:
+                    merged[(seq, pid)] = (req, q)
+        if ok:
+            disc = read_money(r["post"]["discount_amount"])
+            tend = read_money(r["post"]["amount_tendered"])
+            grand = max(Decimal("0.00"), sub - disc)
+            orders[seq] = (sub, disc, grand, Decimal("0.00"), tend, max(Decimal("0.00"), tend - grand))
+    return kept, merged, priced, orders
+
+
+def reference_model(location):
+    posts = table(location, "form_posts")
+    used = {}
+    for t in table(location, "transactions"):
+        m = re.match(r"^TXN-([0-9]{8})-([0-9]+)$", t["reference_no"] or "")
+        if m:
+            used[m.group(1)] = max(used.get(m.group(1), 0), int(m.group(2)))
+    out, count = {}, {}
+    for r in requests(posts, "transactions", {"create"}):
+        d = r["event_ts"].strftime("%Y%m%d")
+        count[d] = count.get(d, 0) + 1
+        out[r["seq"]] = f"TXN-{d}-{used.get(d, 0) + count[d]:05d}"
+    return out
+
+
+def void_model(location):
+    posts = table(location, "form_posts")
+    heads = {t["id"]: dict(t) for t in table(location, "transactions")}
+    units = {}
+    for i in table(location, "transaction_items"):
+        units[i["transaction_id"]] = units.get(i["transaction_id"], 0) + i["quantity"]
+    out = {}
+    for r in requests(posts, "transactions", {"void"}):
+        tid = read_int(r["post"]["transaction_id"])
+        h = heads.get(tid)
+        if h is None:
+            out[r["seq"]] = (tid, False, "not_found", 0, Decimal("0.00"))
+        elif h["status"] == "pending":
+            out[r["seq"]] = (tid, False, "pending", 0, Decimal("0.00"))
+        elif h["status"] == "void":
+            out[r["seq"]] = (tid, False, "already_void", 0, Decimal("0.00"))
+        else:
+            h["status"] = "void"
+            credit = h["grand_total"] if h["payment_method"] == "utang" and h["customer_id"] is not None else Decimal("0.00")
+            out[r["seq"]] = (tid, True, None, units.get(tid, 0), credit)
+    return out
+
+
+def throttle_model(location, max_attempts=5, seconds=300):
+    import datetime as dt
+
+    posts = table(location, "form_posts")
+    per = {}
+    for r in requests(posts, "login", {"login"}):
+        per.setdefault((r["session_id"], r["ip_address"]), []).append(r)
+    out = {}
+    for key, rows in per.items():
+        start, n = None, 0
+        for r in sorted(rows, key=lambda r: (r["event_ts"], r["seq"])):
+            if start is None or r["event_ts"] > start + dt.timedelta(seconds=seconds):
+                start, n = r["event_ts"], 0
+            n += 1
+            out[r["seq"]] = (start, n, n > max_attempts)
+    return out

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.exact import conform
 from tillsight.functions.scan import prefix_sums, seq_chunk
 from tillsight.operators import checkout as co
+from tillsight.session import checkpoint_root
 from tillsight.operators.posting import apply_balances, apply_stock, sale_movements, with_new_ids
 
 
@@ -23,6 +24,8 @@ def checkout_batch(s) -> co.CheckoutBatch:
     lines = co.explode_carts(reqs)
     fields = co.request_fields(reqs)
     checks = co.validate_sales(reqs, lines, s.products, s.customers)
+    checkpoint_root(s.form_posts.sparkSession)
+    checks = checks.checkpoint()
     valid = checks.where("valid").select("seq")
     priced = co.price_lines(lines, s.products)
     orders = co.price_orders(reqs, priced)

@@ -25,7 +25,7 @@ from tillsight.operators import (
 )
 from tillsight.plans import checkout as plan_checkout
 from tillsight.plans import events
-from tillsight.session import work_dir
+from tillsight.session import checkpoint_root, work_dir
 from tillsight.sources import sinks
 from tillsight.sources.store import load_store, table_row_counts
 from tillsight.streaming import live
@@ -244,7 +244,8 @@ def validate_sales_job(spark, location):
 
 def admit_sales_job(spark, location):
     s, reqs, lines = _checkout_parts(spark, location)
-    valid = checkout.validate_sales(reqs, lines, s.products, s.customers).where("valid").select("seq")
+    checkpoint_root(spark)
+    valid = checkout.validate_sales(reqs, lines, s.products, s.customers).where("valid").select("seq").checkpoint()
     orders = checkout.price_orders(reqs, checkout.price_lines(lines, s.products))
     fields = checkout.request_fields(reqs)
     demands = checkout.admission_demands(valid, lines, orders, fields, s.products, s.customers)

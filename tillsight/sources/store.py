@@ -40,11 +40,19 @@ def check_schema(name: str, stored) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read one store table with its declared schema, failing on a missing or mistyped column."""
+    """Read one store table with its declared schema, failing on a missing or mistyped column.
+
+    The stored schema is checked once per path and process; only file
+    footers are read for it, and the scan itself stays lazy.
+    """
     path = table_path(location, name)
-    # Only the footer is read here; the scan below stays lazy.
-    check_schema(name, spark.read.parquet(path).schema)
+    if (name, path) not in _CHECKED:
+        check_schema(name, spark.read.parquet(path).schema)
+        _CHECKED.add((name, path))
     return spark.read.schema(nullable_schema(name)).parquet(path)
 
 

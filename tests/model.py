@@ -282,3 +282,101 @@ def throttle_model(location, max_attempts=5, seconds=300):
             n += 1
             out[r["seq"]] = (start, n, n > max_attempts)
     return out
+
+
+def read_date(v):
+    import datetime as dt
+
+    s = clean_text(v)
+    if s is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", s):
+        return None
+    try:
+        return dt.date.fromisoformat(s)
+    except ValueError:
+        return None
+
+
+def _txt(post, key):
+    return clean_text(post[key]) if post[key] is not None else ""
+
+
+def cleanse_model(location):
+    out = {}
+    for r in requests(table(location, "form_posts"), "products", {"save"}):
+        p = r["post"]
+        out[r["seq"]] = (
+            read_int(p["id"]), _txt(p, "name"), _txt(p, "barcode"), _txt(p, "description"), read_int(p["category_id"]),
+            read_money(p["buy_price"]), read_money(p["sell_price"]), read_int(p["stock_qty"]),
+            5 if p["low_stock"] is None else read_int(p["low_stock"]), read_date(p["expiry_date"]),
+            "pc" if p["unit"] is None else clean_text(p["unit"]),
+        )
+    return out
+
+
+def deactivate_model(location):
+    posts = table(location, "form_posts")
+    ids = {page: {r["id"] for r in table(location, page)} for page in ("products", "customers", "users")}
+    seen, out = set(), {}
+    for r in sorted(posts, key=lambda r: r["seq"]):
+        if r["action"] != "delete" or r["page"] not in ids or r["seq"] in seen:
+            continue
+        seen.add(r["seq"])
+        t = read_int(r["post"]["id"])
+        if r["page"] == "users" and t == r["user_id"]:
+            out[r["seq"]] = (r["page"], t, False, "self")
+        elif t not in ids[r["page"]]:
+            out[r["seq"]] = (r["page"], t, False, "not_found")
+        else:
+            out[r["seq"]] = (r["page"], t, True, None)
+    return out
+
+
+def customer_upsert_model(location):
+    ids = {r["id"] for r in table(location, "customers")}
+    out = {}
+    for r in requests(table(location, "form_posts"), "customers", {"save"}):
+        p = r["post"]
+        i = read_int(p["id"])
+        name = clean_text(p["name"]) or ""
+        limit = Decimal("500.00") if p["credit_limit"] is None else read_money(p["credit_limit"])
+        cid = i if i > 0 else None
+        if name == "":
+            out[r["seq"]] = (cid, None, False, "no_name", limit)
+        else:
+            action = "insert" if i <= 0 else ("update" if i in ids else "none")
+            out[r["seq"]] = (cid, action, True, None, limit)
+    return out
+
+
+def expense_upsert_model(location):
+    ids = {r["id"] for r in table(location, "expenses")}
+    out = {}
+    for r in requests(table(location, "form_posts"), "expenses", {"save"}):
+        p = r["post"]
+        i = read_int(p["id"])
+        amt = read_money(p["amount"])
+        day = read_date(p["expense_date"]) or r["event_ts"].date()
+        ok = (clean_text(p["description"]) or "") != "" and amt > 0
+        action = None if not ok else ("insert" if i <= 0 else ("update" if i in ids else "none"))
+        out[r["seq"]] = (i if i > 0 else None, action, ok, amt, day)
+    return out
+
+
+def expense_delete_model(location):
+    gone = {read_int(r["post"]["id"]) for r in requests(table(location, "form_posts"), "expenses", {"delete"})}
+    return {r["id"] for r in table(location, "expenses") if r["id"] not in gone}
+
+
+def last_login_model(location):
+    users = table(location, "users")
+    by_name = {u["username"].lower(): u for u in users}
+    latest = {}
+    for r in requests(table(location, "form_posts"), "login", {"login"}):
+        u = by_name.get((clean_text(r["post"]["username"]) or "").lower())
+        if r["auth_ok"] and u and u["is_active"]:
+            latest[u["id"]] = max(latest.get(u["id"], r["event_ts"]), r["event_ts"])
+    out = {}
+    for u in users:
+        vals = [v for v in (u["last_login"], latest.get(u["id"])) if v is not None]
+        out[u["id"]] = max(vals) if vals else None
+    return out

@@ -380,3 +380,76 @@ def last_login_model(location):
         vals = [v for v in (u["last_login"], latest.get(u["id"])) if v is not None]
         out[u["id"]] = max(vals) if vals else None
     return out
+
+
+def product_upsert_model(location):
+    """Sequential: a barcode is held by the product that has it after all earlier requests."""
+    products = {p["id"]: dict(p) for p in table(location, "products")}
+    cats = {c["id"] for c in table(location, "categories")}
+    next_id = max(products) if products else 0
+    out = {}
+    for r in requests(table(location, "form_posts"), "products", {"save"}):
+        p = r["post"]
+        i = read_int(p["id"])
+        name = _txt(p, "name")
+        barcode = _txt(p, "barcode") or None
+        pid = i if i > 0 else None
+        reason = None
+        if name == "":
+            reason = "no_name"
+        elif read_int(p["category_id"]) not in cats:
+            reason = "no_category"
+        elif read_money(p["sell_price"]) <= 0:
+            reason = "bad_price"
+        elif barcode is not None and any(q["barcode"] == barcode and k != i for k, q in products.items()):
+            reason = "duplicate_barcode"
+        if reason:
+            out[r["seq"]] = (pid, None, False, reason)
+            continue
+        if i <= 0:
+            next_id += 1
+            products[next_id] = {"barcode": barcode}
+            out[r["seq"]] = (None, "insert", True, None)
+        elif i in products:
+            products[i]["barcode"] = barcode
+            out[r["seq"]] = (i, "update", True, None)
+        else:
+            out[r["seq"]] = (i, "none", True, None)
+    return out
+
+
+def user_upsert_model(location):
+    users = {u["id"]: dict(u) for u in table(location, "users")}
+    base = max(users)
+    out = {}
+    pattern = r"[^\s@]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
+    for r in requests(table(location, "form_posts"), "users", {"save"}):
+        p = r["post"]
+        i = read_int(p["id"])
+        un, em = _txt(p, "username"), _txt(p, "email")
+        role = clean_text(p["role"]) if p["role"] is not None else "cashier"
+        uid = i if i > 0 else None
+        own = i if i > 0 else None
+        reason = None
+        if un == "" or em == "":
+            reason = "missing_field"
+        elif not re.fullmatch(pattern, em):
+            reason = "bad_email"
+        elif role not in ("admin", "cashier"):
+            reason = "bad_role"
+        elif any(k != own and (u["username"].lower() == un.lower() or u["email"].lower() == em.lower())
+                 for k, u in users.items()):
+            reason = "duplicate"
+        if reason:
+            out[r["seq"]] = (uid, None, False, reason)
+            continue
+        if i <= 0:
+            base += 1
+            users[base] = {"username": un, "email": em}
+            out[r["seq"]] = (None, "insert", True, None)
+        elif i in users:
+            users[i].update(username=un, email=em)
+            out[r["seq"]] = (i, "update", True, None)
+        else:
+            out[r["seq"]] = (i, "none", True, None)
+    return out

@@ -43,3 +43,12 @@ def test_expense_upsert_and_delete(spark, location):
 
 def test_last_login(spark, location):
     assert {r.id: r.last_login for r in jobs.last_login_job(spark, location).collect()} == last_login_model(location)
+
+
+def test_product_and_user_upserts(spark, location):
+    from tests.model import product_upsert_model, user_upsert_model
+
+    got = {r.seq: (r.product_id, r.action, r.accepted, r.reason) for r in jobs.product_upsert_job(spark, location).collect()}
+    assert got == product_upsert_model(location)
+    got = {r.seq: (r.user_id, r.action, r.accepted, r.reason) for r in jobs.user_upsert_job(spark, location).collect()}
+    assert got == user_upsert_model(location)

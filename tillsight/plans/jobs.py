@@ -257,26 +257,47 @@ def assign_reference_numbers_job(spark, location):
     return checkout.assign_reference_numbers(reqs, s.transactions)
 
 
-def checkout_batch_job(spark, location):
+def _persist(spark, name, output, tables):
+    sinks.write_store(tables, output or work_dir(spark, name))
+
+
+def checkout_batch_job(spark, location, output=None):
     s = _store(spark, location, "form_posts", "products", "customers", "transactions", "transaction_items",
                "stock_movements", "credit_ledger")
-    return plan_checkout.checkout_batch(s).decisions
+    b = plan_checkout.checkout_batch(s)
+    _persist(spark, "checkout", output, {
+        "new_transactions": b.headers, "new_transaction_items": b.lines, "new_stock_movements": b.movements,
+        "new_credit_ledger": b.ledger, "products": b.products, "customers": b.customers, "decisions": b.decisions,
+    })
+    return b.decisions
 
 
-def post_sales_job(spark, location):
+def post_sales_job(spark, location, output=None):
     s = _store(spark, location, "transactions", "transaction_items", "customers", "products", "stock_movements",
                "credit_ledger")
-    return posting.post_sales(s).result
+    p = posting.post_sales(s)
+    _persist(spark, "post-sales", output, {
+        "transactions": p.transactions, "new_stock_movements": p.movements, "new_credit_ledger": p.ledger,
+        "customers": p.customers, "products": p.products,
+    })
+    return p.result
 
 
-def void_batch_job(spark, location):
+def void_batch_job(spark, location, output=None):
     s = _store(spark, location, "form_posts", "transactions", "transaction_items", "customers", "products",
                "stock_movements")
-    return posting.void_sales(s).result
+    v = posting.void_sales(s)
+    _persist(spark, "voids", output, {
+        "transactions": v.transactions, "new_stock_movements": v.movements, "products": v.products,
+        "customers": v.customers,
+    })
+    return v.result
 
 
-def purge_pending_job(spark, location):
-    return posting.purge_pending(_store(spark, location, "transactions", "transaction_items")).result
+def purge_pending_job(spark, location, output=None):
+    p = posting.purge_pending(_store(spark, location, "transactions", "transaction_items"))
+    _persist(spark, "purge", output, {"transactions": p.transactions, "transaction_items": p.transaction_items})
+    return p.result
 
 
 # Ledgers.
@@ -289,16 +310,22 @@ def reconcile_stock_job(spark, location):
     return ledgers.reconcile_stock(s.products, s.stock_movements)
 
 
-def restock_batch_job(spark, location):
-    return ledgers.restock(_store(spark, location, "form_posts", "products", "stock_movements")).result
+def restock_batch_job(spark, location, output=None):
+    r = ledgers.restock(_store(spark, location, "form_posts", "products", "stock_movements"))
+    _persist(spark, "restock", output, {"new_stock_movements": r.movements, "products": r.products})
+    return r.result
 
 
-def credit_batch_job(spark, location):
-    return ledgers.credit_batch(_store(spark, location, "form_posts", "customers", "credit_ledger")).result
+def credit_batch_job(spark, location, output=None):
+    c = ledgers.credit_batch(_store(spark, location, "form_posts", "customers", "credit_ledger"))
+    _persist(spark, "credit", output, {"new_credit_ledger": c.ledger, "customers": c.customers})
+    return c.result
 
 
-def fund_batch_job(spark, location):
-    return ledgers.fund_batch(_store(spark, location, "form_posts", "cash_fund")).result
+def fund_batch_job(spark, location, output=None):
+    f = ledgers.fund_batch(_store(spark, location, "form_posts", "cash_fund"))
+    _persist(spark, "fund", output, {"new_cash_fund": f.rows})
+    return f.result
 
 
 def credit_balance_replay_job(spark, location):
@@ -330,34 +357,48 @@ def cleanse_product_posts_job(spark, location):
     return quality.cleanse_product_posts(_store(spark, location, "form_posts").form_posts)
 
 
-def deactivate_records_job(spark, location):
-    return maintenance.deactivate_records(_store(spark, location, "form_posts", "products", "customers", "users")).result
+def deactivate_records_job(spark, location, output=None):
+    u = maintenance.deactivate_records(_store(spark, location, "form_posts", "products", "customers", "users"))
+    _persist(spark, "deactivate", output, u.tables)
+    return u.result
 
 
 def guard_product_deletes_job(spark, location):
     s = _store(spark, location, "products", "transactions", "transaction_items", "stock_movements")
-    return maintenance.guard_product_deletes(s).result
+    u = maintenance.guard_product_deletes(s)
+    _persist(spark, "product-deletes", None, u.tables)
+    return u.result
 
 
-def product_upsert_job(spark, location):
-    return maintenance.product_upsert(_store(spark, location, "form_posts", "products", "categories")).result
+def product_upsert_job(spark, location, output=None):
+    u = maintenance.product_upsert(_store(spark, location, "form_posts", "products", "categories"))
+    _persist(spark, "products", output, u.tables)
+    return u.result
 
 
-def customer_upsert_job(spark, location):
-    return maintenance.customer_upsert(_store(spark, location, "form_posts", "customers")).result
+def customer_upsert_job(spark, location, output=None):
+    u = maintenance.customer_upsert(_store(spark, location, "form_posts", "customers"))
+    _persist(spark, "customers", output, u.tables)
+    return u.result
 
 
-def user_upsert_job(spark, location):
-    return maintenance.user_upsert(_store(spark, location, "form_posts", "users")).result
+def user_upsert_job(spark, location, output=None):
+    u = maintenance.user_upsert(_store(spark, location, "form_posts", "users"))
+    _persist(spark, "users", output, u.tables)
+    return u.result
 
 
-def expense_upsert_job(spark, location):
-    return maintenance.expense_upsert(_store(spark, location, "form_posts", "expenses")).result
+def expense_upsert_job(spark, location, output=None):
+    u = maintenance.expense_upsert(_store(spark, location, "form_posts", "expenses"))
+    _persist(spark, "expenses", output, u.tables)
+    return u.result
 
 
-def expense_delete_job(spark, location):
+def expense_delete_job(spark, location, output=None):
     out = maintenance.expense_delete(_store(spark, location, "form_posts", "expenses"))
-    return out.select("id", "user_id", "amount", "expense_date")
+    output = output or work_dir(spark, "expense-deletes")
+    sinks.write_store({"expenses": out}, output)
+    return spark.read.parquet(f"{output}/expenses.parquet").select("id", "user_id", "amount", "expense_date")
 
 
 def touch_headers_job(spark, location):
@@ -372,13 +413,20 @@ def touch_headers_job(spark, location):
     return maintenance.touch_headers(s.transactions, arrivals).select("id", "created_at", "updated_at")
 
 
-def last_login_job(spark, location):
-    return maintenance.last_login(_store(spark, location, "form_posts", "users"))
+def last_login_job(spark, location, output=None):
+    s = _store(spark, location, "form_posts", "users")
+    latest = maintenance.last_login(s)
+    users = s.users.drop("last_login").join(latest.select("id", "last_login"), "id").select(*s.users.columns)
+    _persist(spark, "logins", output, {"users": users})
+    return latest
 
 
 def stock_change_audit_job(spark, location):
     s = _store(spark, location, "stock_movements", "products")
-    return audit.stock_change_audit(s.stock_movements, s.products)
+    rows = audit.stock_change_audit(s.stock_movements, s.products)
+    output = work_dir(spark, "audit")
+    rows.write.mode("append").parquet(f"{output}/audit_log.parquet")
+    return rows
 
 
 def audit_trail_job(spark, location):

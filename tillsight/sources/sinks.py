@@ -123,3 +123,9 @@ def history_report(heads: DataFrame, lines: DataFrame) -> DataFrame:
     ln = lines.groupBy("sale_date").agg(F.count(F.lit(1)).alias("lines"))
     out = h.join(ln, "sale_date", "left").withColumn("lines", F.coalesce("lines", F.lit(0)))
     return conform(out, "sale_date date, headers bigint, lines bigint, completed_total decimal(24,2)")
+
+
+def write_store(tables: dict, location: str) -> None:
+    """Persist snapshots and new rows as ``<location>/<name>.parquet``; each run writes to a new location."""
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{location.rstrip('/')}/{name}.parquet")

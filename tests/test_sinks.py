@@ -45,3 +45,18 @@ def test_receipts_json_keeps_nulls(spark, sf0001):
     assert len(rows) == spark.read.parquet(os.path.join(sf0001, "transactions.parquet")).count()
     text = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.endswith(".json"))
     assert '"customer_id":null' in text
+
+
+def test_reports_over_partitioned_history_prune_dates(spark, sf001):
+    from tillsight.operators import reports
+    from tillsight.sources.store import load_history, load_store
+
+    out = tempfile.mkdtemp(prefix="tillsight-history-")
+    jobs.partition_sales_history_job(spark, sf001, out).collect()
+    flat = load_store(spark, sf001, ["transactions", "transaction_items", "products", "categories", "users"])
+    hist = load_history(spark, out, flat)
+    a = reports.sales_by_day(hist, "2025-06-01", "2025-06-30")
+    b = reports.sales_by_day(flat, "2025-06-01", "2025-06-30")
+    assert sorted(a.collect()) == sorted(b.collect())
+    plan = a._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(sale_date" in plan

@@ -34,12 +34,23 @@ def line_profit() -> Column:
     return (F.col("unit_price") - F.col("buy_price")) * F.col("quantity")
 
 
+def in_sale_dates(df: DataFrame, date_from, date_to) -> DataFrame:
+    """Restrict to the date range by the ``sale_date`` partition column when the table has one.
+
+    History written partitioned by sale date then reads only the partitions
+    in range; flat tables are returned unchanged.
+    """
+    if "sale_date" in df.columns:
+        return df.where(F.col("sale_date").between(date_lit(date_from), date_lit(date_to)))
+    return df
+
+
 def sold_headers(transactions: DataFrame, date_from=DEFAULT_FROM, date_to=DEFAULT_TO, user_id=None) -> DataFrame:
     """Completed headers created in [date_from, date_to], optionally of one cashier."""
     cond = (F.col("status") == "completed") & created_between(date_from, date_to)
     if user_id is not None:
         cond = cond & (F.col("user_id") == F.lit(user_id))
-    return transactions.where(cond)
+    return in_sale_dates(transactions, date_from, date_to).where(cond)
 
 
 def matching_lines(items: DataFrame, products: DataFrame | None = None, category_id=None) -> DataFrame:
@@ -67,7 +78,8 @@ def _sold_with_lines(s, date_from, date_to, category_id, user_id) -> DataFrame:
         "discount_amount",
         "grand_total",
     )
-    totals = line_totals(matching_lines(s.transaction_items, s.products, category_id))
+    lines = in_sale_dates(s.transaction_items, date_from, date_to)
+    totals = line_totals(matching_lines(lines, s.products, category_id))
     return heads.join(totals, "transaction_id")
 
 
@@ -146,7 +158,8 @@ def sales_by_month(s, date_from=DEFAULT_FROM, date_to=DEFAULT_TO, category_id=No
 def _sold_lines(s, date_from, date_to, category_id, user_id) -> DataFrame:
     """Lines of sold headers (optionally of one category's products)."""
     heads = sold_headers(s.transactions, date_from, date_to, user_id).select(F.col("id").alias("transaction_id"))
-    return matching_lines(s.transaction_items, s.products, category_id).join(heads, "transaction_id", "left_semi")
+    lines = in_sale_dates(s.transaction_items, date_from, date_to)
+    return matching_lines(lines, s.products, category_id).join(heads, "transaction_id", "left_semi")
 
 
 def sales_by_product(s, date_from=DEFAULT_FROM, date_to=DEFAULT_TO, category_id=None, user_id=None):

@@ -526,3 +526,14 @@ def change_events_job(spark, location):
     s = _store(spark, location, "form_posts", "transactions", "transaction_items", "products", "categories",
                "customers", "users", "cash_fund", "stock_movements", "credit_ledger")
     return events.change_events(s)
+
+
+# Queries beyond the store's own screens.
+def closing_stock_job(spark, location):
+    return ledgers.closing_stock(_store(spark, location, "stock_movements").stock_movements)
+
+
+def live_payment_mix_job(spark, location):
+    out, chk = _stream_dirs(spark, "live-mix")
+    live.live_sales(spark, location, out, chk)
+    return live.read_live_payment_mix(spark, out)

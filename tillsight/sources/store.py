@@ -92,3 +92,18 @@ def table_row_counts(store: Store, names: Iterable[str] = STORE_TABLES) -> DataF
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def load_history(spark: SparkSession, location: str, store: Store | None = None) -> Store:
+    """A store whose headers and lines come from history partitioned by ``sale_date``.
+
+    ``location`` holds ``transactions/`` and ``transaction_items/`` as written
+    by ``sinks.write_partitioned``. Report filters on the sale date then prune
+    whole partitions of both tables.
+    """
+    base = store or Store()
+    heads = spark.read.parquet(f"{location.rstrip('/')}/transactions")
+    lines = spark.read.parquet(f"{location.rstrip('/')}/transaction_items")
+    check_schema("transactions", heads.schema)
+    check_schema("transaction_items", lines.schema)
+    return base.replace(transactions=heads, transaction_items=lines)

@@ -10,6 +10,9 @@ def _one(spark, expr, value, ddl="v string"):
     return spark.createDataFrame([(value,)], ddl).select(expr(F.col("v")).alias("x")).first().x
 
 
+# Field values below are made up for the tests, typed the way hand-entered forms arrive.
+
+
 def test_integers_keep_digits_and_signs(spark):
     cases = {"12.5": 125, "1e3": 13, "--5": 0, "abc": 0, None: 0, " 42 ": 42, "-7": -7, "+3x": 3, "5-3": 5}
     for raw, want in cases.items():

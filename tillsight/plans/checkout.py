@@ -44,14 +44,15 @@ def checkout_batch(s) -> co.CheckoutBatch:
         .withColumn("status", F.lit("completed"))
         .withColumn("created_at", F.col("event_ts"))
         .withColumn("updated_at", F.col("event_ts"))
-    )
+    ).checkpoint()
     headers = conform(heads, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in s.transactions.schema))
 
     sold = (
         priced.join(ok, "seq", "left_semi")
         .join(heads.select("seq", F.col("id").alias("transaction_id"), "reference_no", "user_id", "created_at"), "seq")
     )
-    sold = with_new_ids(sold, s.transaction_items, ["seq", "line_no"], "seq")
+    # Every output below derives from the accepted headers and their lines, so both are materialised once.
+    sold = with_new_ids(sold, s.transaction_items, ["seq", "line_no"], "seq").checkpoint()
     items = conform(sold, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in s.transaction_items.schema))
     moves = sale_movements(
         sold.select("transaction_id", F.col("id").alias("line_id"), "product_id", "quantity",

@@ -42,3 +42,14 @@ def test_closing_stock_is_last_rebuilt_quantity(spark, sf001):
     last = led.join(moves, "id").groupBy("product_id").agg(
         F.max(F.struct("created_at", "id", "computed_after")).getField("computed_after").alias("c"))
     assert got == {r.product_id: r.c for r in last.collect()}
+
+
+@pytest.mark.parametrize("width", [3, 17])
+def test_credit_fold_in_small_chunks_matches_sequential_model(spark, location, width):
+    from tillsight.operators import ledgers
+    from tillsight.sources.store import load_store
+
+    s = load_store(spark, location, ["form_posts", "customers", "credit_ledger"])
+    got = {r.seq: (r.accepted, r.reason, r.applied, r.balance_after) for r in
+           ledgers.credit_batch(s, chunk_width=width).result.collect()}
+    assert got == credit_model(location)

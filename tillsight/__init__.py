@@ -7,4 +7,12 @@ from DataFrames to DataFrames; the ``plans.jobs`` module binds them to stored
 tables.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# The few Python functions that run on executors (sequential folds) are
+# shipped with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]

@@ -10,9 +10,8 @@ over many tasks instead of one, and the global sequence of the till fund
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,22 +96,3 @@ def floored_balances(
     lowest = F.least(F.col("__open") + F.col("__off") + F.col("__lmin"), F.col("__open") + F.col("__pmin"))
     res = res.withColumn(out, s - F.least(F.lit(0), lowest))
     return res.drop("__chunk", "__d", "__open", "__ls", "__lmin", "__off", "__pmin")
-
-
-def keyed_fold(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    step: Callable[[pd.DataFrame], Iterator[pd.DataFrame]],
-    schema: str,
-) -> DataFrame:
-    """Run a sequential fold per key over rows sorted by ``order``, streaming in Arrow batches.
-
-    Rows are hash-partitioned by key and sorted within partitions, so each
-    key's rows arrive contiguously and in order. ``step`` receives an
-    iterator of pandas batches for one partition and yields output batches;
-    it carries state across batch boundaries itself. Memory stays bounded
-    by the batch size however many rows a key holds.
-    """
-    keys, order = list(keys), list(order)
-    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(step, schema)

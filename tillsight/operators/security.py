@@ -4,37 +4,65 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tillsight.functions.exact import conform
-from tillsight.functions.scan import keyed_fold
+from tillsight.session import checkpoint_root
 from tillsight.sources.posts import requests
 
 _OUT = "seq bigint, session_id string, ip_address string, window_start timestamp_ntz, attempt_no int, denied boolean"
+_KEYS = ["session_id", "ip_address"]
+_END = (
+    "session_id string, ip_address string, chunk timestamp_ntz, start_ts timestamp_ntz, start_n int, "
+    "end_ts timestamp_ntz, end_n int"
+)
 
 
-def _throttle_step(max_attempts: int, seconds: int):
+def _walk(ts: np.ndarray, start, n: int, span):
+    """Window starts and attempt numbers from state (start, n); a window reopens after ``span``."""
+    starts = np.empty(len(ts), dtype="datetime64[us]")
+    nums = np.zeros(len(ts), dtype=np.int32)
+    for i in range(len(ts)):
+        if start is None or ts[i] > start + span:
+            start, n = ts[i], 0
+        n += 1
+        starts[i], nums[i] = start, n
+    return starts, nums, start, n
+
+
+def _state(pdf: pd.DataFrame):
+    s = pdf["start_ts"].iloc[0]
+    return (None if pd.isna(s) else np.datetime64(s, "us")), int(pdf["start_n"].iloc[0])
+
+
+def _ends(seconds: int):
+    span = np.timedelta64(seconds, "s")
+
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["event_ts", "seq"])
+        start, n = _state(pdf)
+        _, _, end, m = _walk(pdf["event_ts"].to_numpy(dtype="datetime64[us]"), start, n, span)
+        first = pdf.iloc[0]
+        return pd.DataFrame({"session_id": [first["session_id"]], "ip_address": [first["ip_address"]],
+                             "chunk": [first["chunk"]], "start_ts": [pdf["start_ts"].iloc[0]],
+                             "start_n": [n], "end_ts": [end], "end_n": [m]})
+
+    return fn
+
+
+def _rows(max_attempts: int, seconds: int):
     span = np.timedelta64(seconds, "s")
 
-    def step(batches):
-        key, start, n = None, None, 0
-        for b in batches:
-            ts = b["event_ts"].to_numpy(dtype="datetime64[us]")
-            sess, ip = b["session_id"].to_numpy(), b["ip_address"].to_numpy()
-            starts = np.empty(len(b), dtype="datetime64[us]")
-            nums = np.zeros(len(b), dtype=np.int32)
-            for i in range(len(b)):
-                k = (sess[i], ip[i])
-                if k != key or ts[i] > start + span:
-                    key, start, n = k, ts[i], 0
-                n += 1
-                starts[i], nums[i] = start, n
-            yield pd.DataFrame(
-                {"seq": b["seq"], "session_id": sess, "ip_address": ip, "window_start": starts,
-                 "attempt_no": nums, "denied": nums > max_attempts}
-            )
-
-    return step
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["event_ts", "seq"])
+        start, n = _state(pdf)
+        starts, nums, _, _ = _walk(pdf["event_ts"].to_numpy(dtype="datetime64[us]"), start, n, span)
+        return pd.DataFrame({"seq": pdf["seq"].to_numpy(), "session_id": pdf["session_id"].to_numpy(),
+                             "ip_address": pdf["ip_address"].to_numpy(), "window_start": starts,
+                             "attempt_no": nums, "denied": nums > max_attempts})
+
+    return fn
 
 
 def throttled_attempts(form_posts: DataFrame, max_attempts: int = 5, seconds: int = 300) -> DataFrame:
@@ -42,13 +70,40 @@ def throttled_attempts(form_posts: DataFrame, max_attempts: int = 5, seconds: in
 
     A window opens at a key's first attempt and reopens at the first attempt
     strictly later than its start plus ``seconds``; every attempt counts,
-    successful or not. The window chain depends on earlier windows, so it is
-    a sequential fold per key, run over sorted rows in bounded memory.
+    successful or not. The window chain depends on earlier windows, so each
+    key's attempts are cut into hourly chunks folded in parallel from a guessed
+    state; rounds re-fold only chunks whose starting state differs from the
+    end of the chunk before, until none do. A burst from one session is
+    therefore spread over many tasks, and the result is the sequential one.
     """
-    attempts = requests(form_posts, "login", "login").select("seq", "session_id", "ip_address", "event_ts")
-    out = keyed_fold(
-        attempts, ["session_id", "ip_address"], ["event_ts", "seq"], _throttle_step(max_attempts, seconds),
-        "seq bigint, session_id string, ip_address string, window_start timestamp_ntz, attempt_no int, "
-        "denied boolean",
+    checkpoint_root(form_posts.sparkSession)
+    hour = F.date_trunc("hour", "event_ts").cast("timestamp_ntz")
+    attempts = requests(form_posts, "login", "login").select(
+        "seq", "session_id", "ip_address", "event_ts", hour.alias("chunk")
+    ).checkpoint()
+    none = F.lit(None).cast("timestamp_ntz")
+    starts = attempts.groupBy(*_KEYS, "chunk").agg(none.alias("start_ts"), F.lit(0).alias("start_n"))
+
+    def fold_ends(st: DataFrame) -> DataFrame:
+        return attempts.join(st, [*_KEYS, "chunk"]).groupBy(*_KEYS, "chunk").applyInPandas(_ends(seconds), _END)
+
+    ends = fold_ends(starts).checkpoint()
+    w = Window.partitionBy(*_KEYS).orderBy("chunk")
+    while True:
+        cmp = ends.withColumn("exp_ts", F.lag("end_ts").over(w)).withColumn(
+            "exp_n", F.coalesce(F.lag("end_n").over(w), F.lit(0))
+        )
+        dirty = cmp.where(~F.col("exp_ts").eqNullSafe(F.col("start_ts")) | (F.col("exp_n") != F.col("start_n")))
+        dirty = dirty.select(*_KEYS, "chunk", F.col("exp_ts").alias("start_ts"), F.col("exp_n").alias("start_n"))
+        dirty = dirty.checkpoint()
+        if dirty.limit(1).count() == 0:
+            break
+        kept = ends.join(dirty.select(*_KEYS, "chunk"), [*_KEYS, "chunk"], "left_anti")
+        ends = kept.unionByName(fold_ends(dirty)).checkpoint()
+    settled = ends.select(*_KEYS, "chunk", "start_ts", "start_n")
+    out = (
+        attempts.join(settled, [*_KEYS, "chunk"])
+        .groupBy(*_KEYS, "chunk")
+        .applyInPandas(_rows(max_attempts, seconds), _OUT)
     )
     return conform(out, _OUT)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -11,6 +13,8 @@ from tillsight.functions.exact import conform
 from tillsight.session import checkpoint_root
 from tillsight.sources.posts import requests
 
+_log = logging.getLogger(__name__)
+
 _OUT = "seq bigint, session_id string, ip_address string, window_start timestamp_ntz, attempt_no int, denied boolean"
 _KEYS = ["session_id", "ip_address"]
 _END = (
@@ -65,6 +69,27 @@ def _rows(max_attempts: int, seconds: int):
     return fn
 
 
+def _settle_starts(starts: DataFrame, fold_ends) -> DataFrame:
+    """Rounds that re-fold chunks until each chunk starts in the state the chunk before it ended in."""
+    ends = fold_ends(starts).checkpoint()
+    w = Window.partitionBy(*_KEYS).orderBy("chunk")
+    rounds = 0
+    while True:
+        cmp = ends.withColumn("exp_ts", F.lag("end_ts").over(w)).withColumn(
+            "exp_n", F.coalesce(F.lag("end_n").over(w), F.lit(0))
+        )
+        dirty = cmp.where(~F.col("exp_ts").eqNullSafe(F.col("start_ts")) | (F.col("exp_n") != F.col("start_n")))
+        dirty = dirty.select(*_KEYS, "chunk", F.col("exp_ts").alias("start_ts"), F.col("exp_n").alias("start_n"))
+        dirty = dirty.checkpoint()
+        if dirty.limit(1).count() == 0:
+            break
+        rounds += 1
+        _log.info("throttle round %d re-folds chunks with corrected starts", rounds)
+        kept = ends.join(dirty.select(*_KEYS, "chunk"), [*_KEYS, "chunk"], "left_anti")
+        ends = kept.unionByName(fold_ends(dirty)).checkpoint()
+    return ends.select(*_KEYS, "chunk", "start_ts", "start_n")
+
+
 def throttled_attempts(form_posts: DataFrame, max_attempts: int = 5, seconds: int = 300) -> DataFrame:
     """Number login attempts per (session, address) within windows and flag those beyond ``max_attempts``.
 
@@ -83,24 +108,17 @@ def throttled_attempts(form_posts: DataFrame, max_attempts: int = 5, seconds: in
     ).checkpoint()
     none = F.lit(None).cast("timestamp_ntz")
     starts = attempts.groupBy(*_KEYS, "chunk").agg(none.alias("start_ts"), F.lit(0).alias("start_n"))
+    # A key whose attempts fall in one chunk starts with no open window: nothing to settle.
+    split = starts.groupBy(*_KEYS).count().where(F.col("count") > 1).select(*_KEYS)
+    single = starts.join(split, _KEYS, "left_anti")
+    starts = starts.join(split, _KEYS, "left_semi").checkpoint()
 
     def fold_ends(st: DataFrame) -> DataFrame:
         return attempts.join(st, [*_KEYS, "chunk"]).groupBy(*_KEYS, "chunk").applyInPandas(_ends(seconds), _END)
 
-    ends = fold_ends(starts).checkpoint()
-    w = Window.partitionBy(*_KEYS).orderBy("chunk")
-    while True:
-        cmp = ends.withColumn("exp_ts", F.lag("end_ts").over(w)).withColumn(
-            "exp_n", F.coalesce(F.lag("end_n").over(w), F.lit(0))
-        )
-        dirty = cmp.where(~F.col("exp_ts").eqNullSafe(F.col("start_ts")) | (F.col("exp_n") != F.col("start_n")))
-        dirty = dirty.select(*_KEYS, "chunk", F.col("exp_ts").alias("start_ts"), F.col("exp_n").alias("start_n"))
-        dirty = dirty.checkpoint()
-        if dirty.limit(1).count() == 0:
-            break
-        kept = ends.join(dirty.select(*_KEYS, "chunk"), [*_KEYS, "chunk"], "left_anti")
-        ends = kept.unionByName(fold_ends(dirty)).checkpoint()
-    settled = ends.select(*_KEYS, "chunk", "start_ts", "start_n")
+    settled = single
+    if starts.limit(1).count() > 0:
+        settled = single.unionByName(_settle_starts(starts, fold_ends))
     out = (
         attempts.join(settled, [*_KEYS, "chunk"])
         .groupBy(*_KEYS, "chunk")

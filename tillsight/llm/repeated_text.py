@@ -25,31 +25,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.llm.texts import _BYTE_VALUES, U64, Texts, mix, per_text
+from tillsight.llm.texts import STEP, U64, Texts, mix, per_text, ranks
 from tillsight.session import checkpoint_root
 
-_STEP = U64(0xD6E8FEB86659FD93)
-
-
-def _double(ranks: np.ndarray, offset: int) -> np.ndarray:
-    """Ranks of longer strings, each from its own rank and the one ``offset`` further on."""
-    out = ranks[:-offset] * _STEP
-    out ^= out >> U64(29)
-    out += ranks[offset:]
-    out *= _STEP
-    out ^= out >> U64(32)
-    return out
-
-
-def ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """The rank of the ``length`` bytes from each position on."""
-    out, n = _BYTE_VALUES[data], 1
-    while n < length and len(out) > min(n, length - n):
-        step = min(n, length - n)
-        out, n = _double(out, step), n + step
-    return out if n == length else np.empty(0, dtype=U64)
-
-
 def _least(values: np.ndarray, width: int) -> np.ndarray:
     """The least of ``width`` values from each position on."""
     n = 1
@@ -83,8 +61,8 @@ def cells(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
     content = size.astype(U64)
     for at in range(0, int(size.max(initial=0)) - part + 1, part):
         more = at + part <= size
-        content = np.where(more, mix(content * _STEP + short[np.where(more, begin + at, 0)]), content)
-    content = mix(content * _STEP + short[begin + size - part])
+        content = np.where(more, mix(content * STEP + short[np.where(more, begin + at, 0)]), content)
+    content = mix(content * STEP + short[begin + size - part])
     text = owner[begin]
     return text, begin - texts.start[text], count, leader[begin], content
 

@@ -111,6 +111,28 @@ def run_hash(hashes: np.ndarray, at: np.ndarray, k: int) -> np.ndarray:
     return mix(out)
 
 
+STEP = U64(0xD6E8FEB86659FD93)
+
+
+def _double(ranks: np.ndarray, offset: int) -> np.ndarray:
+    """Ranks of longer strings, each from its own rank and the one ``offset`` further on."""
+    out = ranks[:-offset] * STEP
+    out ^= out >> U64(29)
+    out += ranks[offset:]
+    out *= STEP
+    out ^= out >> U64(32)
+    return out
+
+
+def ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """The rank of the ``length`` bytes from each position on."""
+    out, n = _BYTE_VALUES[data], 1
+    while n < length and len(out) > min(n, length - n):
+        step = min(n, length - n)
+        out, n = _double(out, step), n + step
+    return out if n == length else np.empty(0, dtype=U64)
+
+
 _cached_powers: list[tuple[np.ndarray, np.ndarray]] = []
 
 

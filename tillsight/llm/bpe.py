@@ -15,7 +15,6 @@ Defined results: a missing or empty text has no tokens and decodes to "".
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +33,6 @@ MARK = b"|"
 SEPARATOR = b" " + MARK + b" "
 
 
-@lru_cache(maxsize=2)
 def load_tokenizer(path: str):
     """The tokenizer of a file, without truncation and padding."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

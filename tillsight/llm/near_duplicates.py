@@ -148,6 +148,21 @@ def signatures(owner: np.ndarray, shingles: np.ndarray, n: int, like: Similarity
     return np.concatenate(who), np.concatenate(what)
 
 
+#: 64-bit words of a set's sketch.
+SKETCH = 16
+
+
+def sketches(owner: np.ndarray, shingles: np.ndarray, n: int) -> pa.Array:
+    """For each set one parity bit for each of 1,024 groups of shingles.
+
+    Two sets differ in at least as many shingles as their sketches in bits.
+    """
+    bits = np.zeros(n * SKETCH, dtype=U64)
+    place = mix(shingles + _SALTS[0]) >> U64(54)
+    np.bitwise_xor.at(bits, owner * SKETCH + (place >> U64(6)).astype(np.int64), U64(1) << (place & U64(63)))
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, (n + 1) * SKETCH, SKETCH, dtype=np.int32)), pa.array(bits.view(np.int64)))
+
+
 def _lists(owner: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
     order = np.argsort(owner, kind="stable")
     ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))]).astype(np.int32)
@@ -226,7 +241,7 @@ def near_duplicates(documents: DataFrame, like: Similarity = Similarity()) -> Da
     def sizes():
         def work(texts: Texts) -> dict:
             owner, shingles = shingle_sets(texts, like.words)
-            return {"n_shingles": np.bincount(owner, minlength=len(texts)), "id": set_ids(owner, shingles, len(texts)).view(np.int64)}
+            return {"n_shingles": np.bincount(owner, minlength=len(texts)), "id": set_ids(owner, shingles, len(texts)).view(np.int64), "sketch": sketches(owner, shingles, len(texts))}
 
         return work
 
@@ -242,8 +257,8 @@ def near_duplicates(documents: DataFrame, like: Similarity = Similarity()) -> Da
 
         return work
 
-    rows = per_text(documents, ["doc_id"], "n_shingles bigint, id bigint", sizes).checkpoint()
-    vertices = rows.where("id != 0").groupBy("id").agg(F.min("doc_id").alias("rank"), F.first("n_shingles").alias("size"))
+    rows = per_text(documents, ["doc_id"], "n_shingles bigint, id bigint, sketch array<bigint>", sizes).checkpoint()
+    vertices = rows.where("id != 0").groupBy("id").agg(F.min("doc_id").alias("rank"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
 
     per_signature = Window.partitionBy("signature")
     shared = (
@@ -260,13 +275,15 @@ def near_duplicates(documents: DataFrame, like: Similarity = Similarity()) -> Da
     # Then what is left: pairs with a common signature that are still in different components.
     group = F.coalesce("component", "rank")
     apart = (
-        shared.where("id != lead").distinct().join(vertices, "id").join(found, "id", "left").select("signature", "id", "size", group.alias("group"))
+        shared.where("id != lead").distinct().join(vertices, "id").join(found, "id", "left").select("signature", "id", "size", "sketch", group.alias("group"))
         .select("*", F.min("group").over(per_signature).alias("low"), F.max("group").over(per_signature).alias("high"))
-        .where("low != high").select("signature", "id", "size", "group")
+        .where("low != high").select("signature", "id", "size", "sketch", "group")
     )
-    a, b = (apart.select("signature", F.col("id").alias(x), F.col("size").alias(f"{x}_size"), F.col("group").alias(f"{x}_group")) for x in "ab")
+    a, b = (apart.select("signature", F.col("id").alias(x), F.col("size").alias(f"{x}_size"), F.col("sketch").alias(f"{x}_sketch"), F.col("group").alias(f"{x}_group")) for x in "ab")
     near_size = f"100 * least(a_size, b_size) >= {like.percent} * greatest(a_size, b_size)"
-    rest = a.join(b, "signature").where(f"a < b and a_group != b_group and {near_size}").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti").checkpoint()
+    apart_bits = " + ".join(f"bit_count(a_sketch[{i}] ^ b_sketch[{i}])" for i in range(SKETCH))
+    few_apart = f"{100 + like.percent} * ({apart_bits}) <= {100 - like.percent} * (a_size + b_size)"
+    rest = a.join(b, "signature").where(f"a < b and a_group != b_group and {near_size} and {few_apart}").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti").checkpoint()
     if not rest.isEmpty():
         found = components(vertices, links.union(_links(documents, rest, like)))
 

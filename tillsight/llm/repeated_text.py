@@ -4,7 +4,7 @@ A passage counts from ``length`` bytes on. Strings get ranks, equal for equal
 strings: the rank of 2n bytes comes from the ranks of its halves, n bytes apart,
 and the rank of ``length`` bytes from two overlapping ranks below it. Ranks are
 64-bit hashes, so doubling needs no exchange between documents. Spark then sorts
-(rank, document) pairs, first at half the length and next at the full length:
+(rank, document) pairs, first at two fifths of the length and next at the full length:
 
 1. Each string of ``length`` bytes is led by the least rank among the shorter
    strings in it. Neighbouring strings with the same leader form a cell. A leader
@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.llm.texts import STEP, U64, Texts, mix, per_text, ranks
+from tillsight.llm.texts import STEP, U64, Texts, free_shuffles, mix, per_text, ranks
 from tillsight.session import checkpoint_root
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -39,7 +39,7 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 def cells(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
     """Runs of strings with one leader: text, first position in it, number of strings, leader, rank of the content."""
-    part = length // 2
+    part = 2 * length // 5
     none = np.empty(0, dtype=np.int64)
     if len(texts.data) < length:
         return none, none, none, none.view(U64), none.view(U64)
@@ -74,10 +74,12 @@ def _flat(text: np.ndarray, n: int, **columns: np.ndarray) -> dict:
     return {"found": pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields, names=list(columns)))}
 
 
-def repeated_ranges(documents: DataFrame, length: int = 50) -> DataFrame:
-    """Byte ranges that earlier documents hold: doc_id, text_id, ranges array<struct<start, stop>>; they may overlap.
+def repeated_strings(documents: DataFrame, length: int = 50, columns: tuple[str, ...] = ()) -> DataFrame:
+    """What earlier documents hold of each: doc_id, text_id, ``gone`` and ``singly``, one row per document with any.
 
-    ``text_id`` tells apart different texts that share a doc_id.
+    ``gone`` lists runs of strings of ``length`` bytes, as 65,536 times the first start
+    plus their number; ``singly`` lists starts of single strings. ``text_id`` tells apart
+    texts that share a doc_id; ``columns`` are those that the caller joins this to.
     """
     checkpoint_root(documents.sparkSession)
     rows = documents.where("doc_id is not null").select("doc_id", "text")
@@ -96,29 +98,29 @@ def repeated_ranges(documents: DataFrame, length: int = 50) -> DataFrame:
         .select("*", F.min("doc_id").over(same_leader).alias("first_doc"), F.max("doc_id").over(same_leader).alias("last_doc"))
         .where("first_doc != last_doc")
         .select("*", F.min("content").over(same_leader).alias("low"), F.max("content").over(same_leader).alias("high"), F.min("doc_id").over(same_content).alias("holder"))
-        .select("doc_id", "text_id", "start", "strings", (F.col("doc_id") > F.col("holder")).alias("gone"), (F.col("low") != F.col("high")).alias("differ"))
-        .where("gone or differ").checkpoint()
+        .select("doc_id", "text_id", (F.col("doc_id") > F.col("holder")).alias("held"), (F.col("low") != F.col("high")).alias("differ"), F.expr("start * 65536L + strings").alias("run"))
+        .where("held or differ").groupBy("doc_id", "text_id")
+        .agg(F.collect_list(F.when(F.col("held"), F.col("run"))).alias("gone"), F.collect_list(F.when(~F.col("held"), F.col("run"))).alias("open")).checkpoint()
     )
-    whole = found.where("gone").select("doc_id", "text_id", "start", (F.col("start") + F.col("strings") + length - 1).alias("stop"))
-    open_cells = found.where("not gone").groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("start", "strings")).alias("cells"))
+    free_shuffles(documents.sparkSession)
 
     def rank_strings():
         def run(batches):
             for batch in batches:
-                for i in range(len(batch)):
+                for i in np.flatnonzero(pc.fill_null(pc.greater(pc.list_value_length(batch.column(3)), 0), False)).tolist():
                     data = np.frombuffer(batch.column(2)[i].as_buffer(), dtype=np.uint8)
-                    cell = batch.column(3)[i].values
-                    start, strings = (cell.field(j).to_numpy(zero_copy_only=False).astype(np.int64) for j in (0, 1))
+                    start, strings = np.divmod(batch.column(3)[i].values.to_numpy(), 65536)
                     at = np.unique(np.repeat(start - np.cumsum(strings) + strings, strings) + np.arange(int(strings.sum())))
                     full = ranks(data, length)[at]
                     yield pa.RecordBatch.from_arrays([pa.array([batch.column(j)[i].as_py()] * len(at), type=pa.int64()) for j in (0, 1)] + [pa.array(full.view(np.int64)), pa.array(at.astype(np.int32))], names=["doc_id", "text_id", "rank", "start"])
 
         return run
 
-    texts = keyed_texts(documents)
-    strings = texts.join(open_cells, ["doc_id", "text_id"]).select("doc_id", "text_id", "data", "cells").mapInArrow(rank_strings(), "doc_id bigint, text_id bigint, `rank` bigint, start int")
-    singly = strings.withColumn("holder", F.min("doc_id").over(Window.partitionBy("rank"))).where("doc_id > holder").select("doc_id", "text_id", "start", (F.col("start") + length).alias("stop"))
-    return whole.union(singly).distinct().groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+    # An outer join here and in ``remove_repeats``, so that Spark deals the texts out once for both.
+    texts = keyed_texts(documents, *columns).join(found, ["doc_id", "text_id"], "left")
+    ranked = texts.select("doc_id", "text_id", F.when(F.size("open") > 0, F.col("data")).alias("data"), "open").mapInArrow(rank_strings(), "doc_id bigint, text_id bigint, `rank` bigint, start int")
+    singly = ranked.withColumn("holder", F.min("doc_id").over(Window.partitionBy("rank"))).where("doc_id > holder").groupBy("doc_id", "text_id").agg(F.collect_list("start").alias("singly"))
+    return found.join(singly, ["doc_id", "text_id"], "left").select("doc_id", "text_id", "gone", "singly")
 
 
 def keyed_texts(documents: DataFrame, *columns: str) -> DataFrame:
@@ -131,26 +133,29 @@ def remove_repeats(documents: DataFrame, length: int = 50, whole_characters: boo
 
     With ``whole_characters`` a character stays unless all its bytes go, so that ``kept`` is text again.
     """
-    rows = keyed_texts(documents, *columns).join(repeated_ranges(documents, length), ["doc_id", "text_id"], "left").select("doc_id", *columns, "data", "ranges")
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-2]]
+    rows = keyed_texts(documents, *columns).join(repeated_strings(documents, length, columns), ["doc_id", "text_id"], "left").select("doc_id", *columns, "data", "gone", "singly")
+    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-3]]
 
     def run(batches):
         for batch in batches:
-            texts, ranges = batch.column(len(kept)), batch.column(len(kept) + 1)
+            texts, runs, singly = batch.columns[len(kept) :]
             removed, spans, left = [], [], []
             for i in range(len(batch)):
                 data = texts[i].as_py()
                 n = m = 0
-                if ranges[i].is_valid:
-                    found = ranges[i].values
-                    start, stop = (found.field(j).to_numpy(zero_copy_only=False) for j in (0, 1))
+                if runs[i].is_valid:
+                    start, strings = np.divmod(runs[i].values.to_numpy(), 65536)
+                    stop = start + strings + length - 1
+                    if singly[i].is_valid:
+                        alone = singly[i].values.to_numpy().astype(np.int64)
+                        start, stop = np.concatenate([start, alone]), np.concatenate([stop, alone + length])
                     size = len(data) + 1
                     gone = np.cumsum(np.bincount(start, minlength=size) - np.bincount(stop, minlength=size))[:-1] > 0
                     whole = np.frombuffer(data, dtype=np.uint8)
                     if whole_characters:
-                        first = np.flatnonzero((whole & 0xC0) != 0x80)
+                        first = np.flatnonzero((whole & 0xC0) != 0x80)  # each character's first byte
                         gone = np.repeat(np.logical_and.reduceat(gone, first), np.diff(first, append=len(whole)))
-                    n, m = int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+                    n, m = int(gone.sum()), int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum())
                     data = whole[~gone].tobytes()
                 removed.append(n)
                 spans.append(m)

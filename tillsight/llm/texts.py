@@ -7,6 +7,7 @@ whatever the batch holds. A missing text counts as empty.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -201,3 +202,9 @@ def bit_filter(spark: SparkSession, hashes: DataFrame):
 def in_filter(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     bit = hashes >> U64(64 - FILTER_BITS)
     return (table[(bit >> U64(6)).astype(np.int64)] >> (bit & U64(63))) & U64(1) != 0
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of finished steps now, not at the driver's next garbage collection."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

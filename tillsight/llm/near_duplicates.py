@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.llm.texts import U64, UNTIL_SPACE, Texts, bit_filter, in_filter, mix, per_text, run_hash
+from tillsight.llm.texts import U64, UNTIL_SPACE, Texts, bit_filter, free_shuffles, in_filter, mix, per_text, run_hash
 from tillsight.session import checkpoint_root
 
 _SALTS = [U64(0xA0761D6478BD642F), U64(0xE7037ED1A0B428DB)]
@@ -169,6 +169,13 @@ def _lists(owner: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values[order].view(np.int64)))
 
 
+def _may_link(like: Similarity) -> str:
+    """A condition on sizes and sketches that all links (a, b) meet, and few other pairs."""
+    bits = " + ".join(f"bit_count(a_sketch[{i}] ^ b_sketch[{i}])" for i in range(SKETCH))
+    sizes = f"100 * least(a_size, b_size) >= {like.percent} * greatest(a_size, b_size)"
+    return f"{sizes} and {100 + like.percent} * ({bits}) <= {100 - like.percent} * (a_size + b_size)"
+
+
 def _compare(percent: int):
     """Keeps the pairs whose sets, as sorted hashes, are similar."""
 
@@ -267,9 +274,14 @@ def near_duplicates(documents: DataFrame, like: Similarity = Similarity()) -> Da
         .select("signature", "id", F.min("id").over(per_signature).alias("lead"), F.max("id").over(per_signature).alias("last"))
         .where("lead != last").drop("last").checkpoint()
     )
+    free_shuffles(documents.sparkSession)
     # First each set with the leading one of its signature: large groups of near copies become one component.
-    pairs = shared.where("id != lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct().checkpoint()
+    may_link = _may_link(like)
+    led = shared.where("id != lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
+    a, b = (vertices.select(F.col("id").alias(x), F.col("size").alias(f"{x}_size"), F.col("sketch").alias(f"{x}_sketch")) for x in "ab")
+    pairs = led.join(a, "a").join(b, "b").where(may_link).select("a", "b").checkpoint()
     links = _links(documents, pairs, like).checkpoint()
+    free_shuffles(documents.sparkSession)
     found = components(vertices, links)
 
     # Then what is left: pairs with a common signature that are still in different components.
@@ -280,10 +292,7 @@ def near_duplicates(documents: DataFrame, like: Similarity = Similarity()) -> Da
         .where("low != high").select("signature", "id", "size", "sketch", "group")
     )
     a, b = (apart.select("signature", F.col("id").alias(x), F.col("size").alias(f"{x}_size"), F.col("sketch").alias(f"{x}_sketch"), F.col("group").alias(f"{x}_group")) for x in "ab")
-    near_size = f"100 * least(a_size, b_size) >= {like.percent} * greatest(a_size, b_size)"
-    apart_bits = " + ".join(f"bit_count(a_sketch[{i}] ^ b_sketch[{i}])" for i in range(SKETCH))
-    few_apart = f"{100 + like.percent} * ({apart_bits}) <= {100 - like.percent} * (a_size + b_size)"
-    rest = a.join(b, "signature").where(f"a < b and a_group != b_group and {near_size} and {few_apart}").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti").checkpoint()
+    rest = a.join(b, "signature").where(f"a < b and a_group != b_group and {may_link}").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti").checkpoint()
     if not rest.isEmpty():
         found = components(vertices, links.union(_links(documents, rest, like)))
 

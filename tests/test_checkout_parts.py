@@ -1,9 +1,13 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.model import cart_model, reference_model, throttle_model, void_model
+from tillsight.operators import checkout
 from tillsight.plans import jobs
+from tillsight.sources.schemas import POST_STRUCT
+from tillsight.sources.store import load_store
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -41,3 +45,31 @@ def test_void_batch(spark, location):
 def test_throttled_attempts(spark, location):
     got = {r.seq: (r.window_start, r.attempt_no, r.denied) for r in jobs.throttled_attempts_job(spark, location).collect()}
     assert got == throttle_model(location)
+
+
+def _posts(spark, carts):
+    rows = [(i, None, 1, "transactions", "create", (c, "cash", "100")) for i, c in enumerate(carts, 1)]
+    known = "items string, payment_method string, amount_tendered string"
+    posts = spark.createDataFrame(rows, f"seq long, event_ts timestamp_ntz, user_id long, page string, action string, p struct<{known}>")
+    given = {"items", "payment_method", "amount_tendered"}
+    fields = [F.col(f"p.{f}") if f in given else F.lit(None).cast("string").alias(f) for f in POST_STRUCT.names]
+    return posts.withColumn("post", F.struct(*fields)).drop("p")
+
+
+def test_carts_are_strict_json_arrays_read_element_by_element(spark):
+    # Made-up carts: good, text after the array, single quotes, no objects, mixed, cut off, empty, none.
+    carts = ['[{"product_id":1}]', '[{"product_id":1}] x', "[{'product_id':1}]", "[5]", '[{"product_id":1},5]', '[{"product_id":1', "[]", None]
+    reqs = checkout.checkout_requests(_posts(spark, carts))
+    assert {r.seq for r in checkout.cart_rejects(reqs).collect()} == {2, 3, 6, 7, 8}
+    assert sorted((r.seq, r.line_no, r.product_id) for r in checkout.explode_carts(reqs).collect()) == [(1, 1, 1), (5, 1, 1)]
+
+
+def test_an_oversized_quantity_ends_no_batch(spark, sf0001):
+    s = load_store(spark, sf0001, ["products", "customers"])
+    product = s.products.where("is_active and sell_price > 1").first().id
+    reqs = checkout.checkout_requests(_posts(spark, [f'[{{"product_id":{product},"quantity":999999999999}}]', f'[{{"product_id":{product},"quantity":1}}]']))
+    lines = checkout.explode_carts(reqs)
+    got = {r.seq: r.reason for r in checkout.validate_sales(reqs, lines, s.products, s.customers).collect()}
+    assert got[1] == "short_stock"
+    orders = {r.seq: r.grand_total for r in checkout.price_orders(reqs, checkout.price_lines(lines, s.products)).collect()}
+    assert orders[1] is None and orders[2] is not None

@@ -27,7 +27,7 @@ from tillsight.plans import checkout as plan_checkout
 from tillsight.plans import events
 from tillsight.session import checkpoint_root, work_dir
 from tillsight.sources import sinks
-from tillsight.sources.store import load_store, table_row_counts
+from tillsight.sources.store import load_store, table_path, table_row_counts
 from tillsight.streaming import live
 
 FROM, TO, AS_OF = reports.DEFAULT_FROM, reports.DEFAULT_TO, reports.DEFAULT_TO
@@ -401,16 +401,13 @@ def expense_delete_job(spark, location, output=None):
     return spark.read.parquet(f"{output}/expenses.parquet").select("id", "user_id", "amount", "expense_date")
 
 
-def touch_headers_job(spark, location):
-    """Headers touched by their lines, taking each line to arrive with its header's sale."""
-    from pyspark.sql import functions as F
-
+def touch_headers_job(spark, location, output=None):
+    """Headers touched by the arrival of their lines; the headers' snapshot is stored."""
     s = _store(spark, location, "transactions", "transaction_items")
-    arrivals = s.transaction_items.join(
-        s.transactions.select(F.col("id").alias("transaction_id"), F.col("created_at").alias("arrived_at")),
-        "transaction_id",
-    ).select("transaction_id", "arrived_at")
-    return maintenance.touch_headers(s.transactions, arrivals).select("id", "created_at", "updated_at")
+    arrivals = spark.read.parquet(table_path(location, "item_arrivals")).select("id", "arrived_at")
+    touched = maintenance.touch_headers(s.transactions, s.transaction_items, arrivals)
+    _persist(spark, "touched", output, {"transactions": touched.drop("last_arrival")})
+    return touched.select("id", "last_arrival", "updated_at")
 
 
 def last_login_job(spark, location, output=None):

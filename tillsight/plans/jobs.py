@@ -511,8 +511,8 @@ def live_credit_job(spark, location):
 
 def live_cash_fund_job(spark, location):
     out, chk = _stream_dirs(spark, "live-fund")
-    live.live_cash_fund(spark, location, _store(spark, location, "cash_fund").cash_fund, out, chk)
-    return live.read_live_cash_fund(spark, out)
+    live.live_cash_fund(spark, location, out, chk)
+    return live.read_live_cash_fund(spark, out, _store(spark, location, "cash_fund").cash_fund)
 
 
 def throttled_attempts_job(spark, location, max_attempts=5, seconds=300):

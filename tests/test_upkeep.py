@@ -9,6 +9,8 @@ from tests.model import (
     expense_delete_model,
     expense_upsert_model,
     last_login_model,
+    product_upsert_model,
+    user_upsert_model,
 )
 from tillsight.plans import jobs
 
@@ -45,9 +47,9 @@ def test_last_login(spark, location):
     assert {r.id: r.last_login for r in jobs.last_login_job(spark, location).collect()} == last_login_model(location)
 
 
-def test_product_and_user_upserts(spark, location):
-    from tests.model import product_upsert_model, user_upsert_model
-
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1", "odd"])
+def test_product_and_user_upserts(spark, size):
+    location = os.path.join(os.environ["TEST_DATA_DIR"], size)
     got = {r.seq: (r.product_id, r.action, r.accepted, r.reason) for r in jobs.product_upsert_job(spark, location).collect()}
     assert got == product_upsert_model(location)
     got = {r.seq: (r.user_id, r.action, r.accepted, r.reason) for r in jobs.user_upsert_job(spark, location).collect()}

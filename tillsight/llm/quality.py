@@ -34,6 +34,8 @@ NOT_NEWLINE = np.arange(256) != 10
 #: Shorter texts have no steady token statistics.
 LEAST_TOKENS = 50
 LEAST_TEXTS = 30
+#: Texts of one language are dealt over so many parts when they meet its bands.
+SALTS = 64
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Measures of the token statistics, and the least width of the middle half.
@@ -129,4 +131,6 @@ def judge(documents: DataFrame, vocabulary: str, language: str = "lang") -> Data
 
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     fits = F.coalesce((F.col("texts") < LEAST_TEXTS) | reduce(and_, map(within, MEASURES)), F.lit(True))
-    return rows.join(bands, like, "left").select("doc_id", "text_id", *COUNTS, *MEASURES, failed.alias("base_failed"), (~failed & fits).alias("kept"))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id", "text_id"), F.lit(SALTS)))
+    bands = bands.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return salted.join(bands, [*like, "salt"], "left").select("doc_id", "text_id", *COUNTS, *MEASURES, failed.alias("base_failed"), (~failed & fits).alias("kept"))

@@ -75,6 +75,25 @@ def test_near_duplicates_lose_no_link(documents, rows, k, percent):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == {(i, len(s), top(i)) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize(("k", "percent"), [(3, 90), (5, 80)])
+def test_signatures_do_not_depend_on_the_other_texts_of_a_slice(k, percent):
+    like, rng = near_duplicates.Similarity(k, percent), np.random.default_rng(4)
+    for limit in [x for x in like.bands(3000).tolist() if x > 20]:
+        larger = rng.integers(1 << 63, size=limit + limit // 100, dtype=np.uint64)
+        sets = [larger[: limit - 1], larger]  # on both sides of a band's limit
+        a, b = (set(near_duplicates.signatures(np.zeros(len(s), dtype=np.int64), s, 1, like)[1].tolist()) for s in sets)
+        who, what = near_duplicates.signatures(np.repeat([0, 1], [len(s) for s in sets]), np.concatenate(sets), 2, like)
+        assert a & b and (a, b) == (set(what[who == 0].tolist()), set(what[who == 1].tolist()))
+
+
+def test_near_copies_link_across_a_band_limit_and_partitions(spark):
+    words = [f"w{i}" for i in range(1105)]
+    rows = [(1, " ".join(words[:1084])), (2, " ".join(words))]
+    apart = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")
+    got = near_duplicates.near_duplicates(apart, near_duplicates.Similarity(words=3, percent=90)).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == [(1, 1082, 1), (2, 1103, 1)]
+
+
 def test_repeats_go_where_an_earlier_document_holds_them(documents, rows):
     first, want = {}, []
     texts = sorted(((i, (t or "").encode()) for i, t, _ in rows), key=lambda x: x[0])

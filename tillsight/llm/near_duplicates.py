@@ -60,11 +60,11 @@ class Similarity:
     percent: int = 80
 
     def bands(self, largest: int) -> np.ndarray:
-        """Smallest sizes of the bands, up to one above ``largest``."""
-        low = [1]
-        while low[-1] <= largest:
+        """Smallest sizes of the bands, up to two above ``largest``; the same ones whatever the largest is."""
+        low = [1, 100 // self.percent + 1]
+        while low[-2] <= largest:
             low.append(low[-1] * 100 // self.percent + 1)
-        return np.array([*low, low[-1] * 2])
+        return np.array(low)
 
     def differences(self, size: np.ndarray) -> np.ndarray:
         """Most shingles in which similar sets of at most this size differ."""

@@ -164,6 +164,18 @@ def test_quality_counts(documents, rows):
     assert all(not r.kept for r in got if r.base_failed)
 
 
+def test_texts_of_small_groups_are_judged(spark):
+    # Made up for the test: a few sentences, and runs of signs and random letters without sense.
+    plain = "The old baker opened his shop before sunrise and sold warm bread to the people who walked past on their way to work. "
+    more = "Some of them stayed for a while, talked about the weather, and bought a small cake for their children at home."
+    russian = "Старый пекарь открыл свою лавку до рассвета и продавал тёплый хлеб людям, которые шли мимо на работу каждое утро."
+    signs, short = " ".join(chr(0x2800 + 7 * i % 256) for i in range(60)), " ".join(chr(0x2800 + i) for i in range(11))
+    rows = [(1, plain + more, "en"), (2, plain, "en"), (3, russian, "ru"), (4, "and so " + signs + " it goes on " + plain, "en"), (5, "some words here " + short, "en")]
+    got = quality.judge(spark.createDataFrame(rows, SCHEMA), PIECES).collect()
+    assert not any(r.base_failed for r in got)
+    assert {r.doc_id: r.kept for r in got} == {1: True, 2: True, 3: True, 4: False, 5: False}
+
+
 def test_automaton_accepts_exactly_the_runs_of_its_sequences():
     rng = random.Random(1)
     sequences = [[rng.randrange(3) for _ in range(rng.randrange(1, 14))] for _ in range(5)]

@@ -6,9 +6,14 @@ for each language and doubling of length, the middle half of all texts, widened
 on both sides by ``WIDEN`` times its width. A text outside a band is rejected,
 as is one with too few words or too much repetition.
 
+A group of under ``LEAST_TEXTS`` texts says little, so its texts are held against
+the first of these that has enough: the language with the neighbouring lengths
+too, the whole language, all texts of the script; or else fixed bands of the
+script. Statistics of few tokens vary more: under ``STEADY_TOKENS`` tokens bands
+are wider, in proportion to what is missing.
+
 Defined results: a missing or empty text has no words and is rejected; rows
-without a language share the bands of their script (Latin or not); texts of under
-``LEAST_TOKENS`` tokens and groups of under ``LEAST_TEXTS`` texts have no bands.
+without a language count as a language of their script (Latin or not).
 """
 
 from __future__ import annotations
@@ -19,10 +24,10 @@ from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.texts import UNTIL_SPACE, Texts, per_text
+from tillsight.llm.texts import LOWER, UNTIL_SPACE, Texts, per_text
 from tillsight.session import checkpoint_root
 
 LEAST_WORDS = 10
@@ -32,7 +37,7 @@ WIDEN = 2.5
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 NOT_NEWLINE = np.arange(256) != 10
 #: Shorter texts have no steady token statistics.
-LEAST_TOKENS = 50
+STEADY_TOKENS = 50
 LEAST_TEXTS = 30
 #: Texts of one language are dealt over so many parts when they meet its bands.
 SALTS = 64
@@ -40,6 +45,11 @@ SALTS = 64
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Measures of the token statistics, and the least width of the middle half.
 MEASURES = {"chars_per_token": 0.02, "byte_share": 0.01, "token_entropy": 0.02}
+#: Bands for scripts with few texts. Entropy counts from what is usual for the length; letters that the vocabulary lacks are bytes.
+FIXED = {
+    "latin": {"chars_per_token": (1.2, 7.0), "byte_share": (0.0, 0.1), "token_entropy": (-1.0, 3.0)},
+    "other": {"chars_per_token": (0.2, 7.0), "byte_share": (0.0, 1.0), "token_entropy": (-2.0, 3.0)},
+}
 
 
 def load_pieces(path: str):
@@ -86,18 +96,43 @@ def form(texts: Texts) -> dict[str, np.ndarray]:
     }
 
 
+def scripts(texts: Texts) -> pa.Array:
+    """"latin" where most letters are, else "other"."""
+    lower = LOWER[texts.data]
+    latin = ((lower >= 97) & (lower <= 122)) | ((lower >= 0xC3) & (lower <= 0xC9))
+    more = np.concatenate([[0], np.cumsum(latin.astype(np.int64) - (lower >= 0xCA))])
+    return pa.array(np.where(more[texts.end] > more[texts.start], "latin", "other").tolist(), pa.string())
+
+
 def fertility(texts: Texts, pieces: tuple, chars: np.ndarray) -> dict[str, pa.Array]:
-    """Characters per token, share of byte-fallback tokens and entropy of tokens; null for short texts."""
+    """Characters per token, share of byte-fallback tokens, entropy of tokens and their number; null without tokens."""
     model, is_byte = pieces
     out = []
     for i, ids in enumerate(model.encode([texts.bytes(i).decode("utf-8", "replace") for i in range(len(texts))], num_threads=1)):
-        if len(ids) < LEAST_TOKENS:
+        if not ids:
             out.append((None, None, None, None))
             continue
         count = np.unique(np.array(ids), return_counts=True)
         share = count[1] / len(ids)
-        out.append((float(chars[i] / len(ids)), float(share[is_byte[count[0]]].sum()), float(-(share * np.log(share)).sum()), len(ids).bit_length()))
-    return {name: pa.array([x[j] for x in out], pa.float64() if name in MEASURES else pa.int32()) for j, name in enumerate([*MEASURES, "length_class"])}
+        out.append((float(chars[i] / len(ids)), float(share[is_byte[count[0]]].sum()), float(-(share * np.log(share)).sum()), len(ids)))
+    return {name: pa.array([x[j] for x in out], pa.float64() if name in MEASURES else pa.int32()) for j, name in enumerate([*MEASURES, "n_tokens"])}
+
+
+def _bands(rows: DataFrame) -> DataFrame:
+    """For each script, tongue and length class the bands that its texts are held against, null if fixed ones are."""
+    own = ["script", "tongue", "length_class"]
+
+    def group(level: int, name: str, length: Column) -> Column:
+        return F.struct(F.lit(level).alias("level"), F.col(name).alias("name"), length.cast("int").alias("length"))
+
+    length, mixed = F.col("length_class"), F.lit(0)
+    wider = [group(2, "tongue", mixed), group(3, "script", mixed)]
+    near = [group(1, "tongue", length + d) for d in (-1, 0, 1)]
+    quarters = F.struct(*(F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES))
+    member = rows.select(*MEASURES, F.explode(F.array(group(0, "tongue", length), *near, *wider)).alias("group"))
+    found = member.groupBy("group").agg(F.count("*").alias("texts"), quarters.alias("bands")).where(F.col("texts") >= LEAST_TEXTS)
+    asked = rows.select(*own).distinct().select(*own, F.explode(F.array(group(0, "tongue", length), near[1], *wider)).alias("group"))
+    return asked.join(found, "group", "left").groupBy(*own).agg(F.min_by("bands", F.when(F.col("texts").isNotNull(), F.col("group.level"))).alias("bands"))
 
 
 def judge(documents: DataFrame, vocabulary: str, language: str = "lang") -> DataFrame:
@@ -112,25 +147,28 @@ def judge(documents: DataFrame, vocabulary: str, language: str = "lang") -> Data
 
         def work(texts: Texts) -> dict:
             counts = form(texts)
-            return counts | fertility(texts, pieces, counts["word_chars"])
+            return counts | fertility(texts, pieces, counts["word_chars"]) | {"script": scripts(texts)}
 
         return work
 
-    script = F.when(F.col("text").rlike(r"\p{IsLatin}"), "latin").otherwise("other")
-    keyed = documents.select("doc_id", F.xxhash64("text").alias("text_id"), F.coalesce(F.col(language), F.concat(F.lit("script "), script)).alias("tongue"), "text")
-    schema = ", ".join([f"{c} bigint" for c in COUNTS] + [f"{m} double" for m in MEASURES] + ["length_class int"])
+    keyed = documents.select("doc_id", F.xxhash64("text").alias("text_id"), F.col(language).alias("tongue"), "text")
+    schema = ", ".join([f"{c} bigint" for c in COUNTS] + [f"{m} double" for m in MEASURES] + ["n_tokens int", "script string"])
     rows = per_text(keyed, ["doc_id", "text_id", "tongue"], schema, make).checkpoint()
-    quarters = {m: F.percentile_approx(m, [0.25, 0.75], 1000) for m in MEASURES}
-    like = ["tongue", "length_class"]
-    bands = rows.where("length_class is not null").groupBy(*like).agg(F.count("*").alias("texts"), *(q.alias(f"{m}_band") for m, q in quarters.items()))
+    rows = rows.withColumns({"tongue": F.coalesce("tongue", F.concat(F.lit("script "), "script")), "length_class": F.length(F.bin("n_tokens"))})
+    # Entropy grows with length; less what is usual for a length, texts of different lengths compare.
+    usual = 4.8 - 9 / F.sqrt(0.75 * F.pow(F.lit(2.0), F.col("length_class")))
+    level = {m: F.col(m) - usual if m == "token_entropy" else F.col(m) for m in MEASURES}
+    bands = _bands(rows.where("n_tokens > 0").withColumns(level))
+    looser = F.greatest(F.lit(1.0), STEADY_TOKENS / F.col("n_tokens"))
 
     def within(m: str):
-        low, high = F.col(f"{m}_band")[0], F.col(f"{m}_band")[1]
-        slack = WIDEN * F.greatest(high - low, F.lit(MEASURES[m]))
-        return F.col(m).between(low - slack, high + slack)
+        low, high = F.col(f"bands.{m}")[0], F.col(f"bands.{m}")[1]
+        slack = WIDEN * looser * F.greatest(high - low, F.lit(MEASURES[m]))
+        fixed = F.when(F.col("script") == "latin", level[m].between(*FIXED["latin"][m])).otherwise(level[m].between(*FIXED["other"][m]))
+        return F.when(F.col("bands").isNull(), fixed).otherwise(level[m].between(low - slack, high + slack))
 
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    fits = F.coalesce((F.col("texts") < LEAST_TEXTS) | reduce(and_, map(within, MEASURES)), F.lit(True))
+    fits = F.coalesce(reduce(and_, map(within, MEASURES)), F.lit(True))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id", "text_id"), F.lit(SALTS)))
     bands = bands.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
-    return salted.join(bands, [*like, "salt"], "left").select("doc_id", "text_id", *COUNTS, *MEASURES, failed.alias("base_failed"), (~failed & fits).alias("kept"))
+    return salted.join(bands, ["script", "tongue", "length_class", "salt"], "left").select("doc_id", "text_id", *COUNTS, *MEASURES, failed.alias("base_failed"), (~failed & fits).alias("kept"))

@@ -202,6 +202,20 @@ def test_licences_and_phrases(spark):
     assert [r.n_words for r in got[1:]] == [0, 1, 1] and not any(r.phrases or r.licences for r in got[1:])
 
 
+def test_edited_licences_are_found(spark):
+    rows, want = [], []
+    for label in ("mit", "isc", "bsd", "apache-2.0"):
+        words = licenses.TEMPLATES[label].split()
+        middle = len(words) // 2
+        for put_in in (["Tillsightware"], ["the"], ["Tillsightware"] * (licenses.MOST_GAP + 1)):
+            rows.append((len(rows), " ".join(["Intro", *words[:middle], *put_in, *words[middle:], "outro"])))
+            want.append([label] if len(put_in) == 1 else [])
+    got = licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[x.label for x in r.licences if not x.label.endswith("-notice")] for r in got] == want
+    assert all(x.share <= 1 for r in got for x in r.licences)
+    assert (got[0].licences[0].start, got[0].licences[0].stop) == (1, got[0].n_words - 1)
+
+
 def test_main_text_leaves_out_furniture():
     page = """<html><head><title>T</title></head><body><nav><a href=x>Home</a></nav><div id="cookie-notice">We use cookies</div>
       <div class="wrap"><header>Site</header><article><h1>A <b>ti</b>tle</h1><div><p>One &amp;&nbsp;two.<p>Three <a href=y>link</a> and a longer text.</div></article>

@@ -5,7 +5,7 @@ through it once; at each word it holds the longest run ending there that some
 template contains (matching statistics). Long runs are placed in the templates that
 contain them, and a template is reported where such runs, chained in order, cover
 enough of it. Words that no template has end every run, so only stretches of known
-words are streamed. Named phrases are found beside that, wherever their words
+words are streamed; chains go on from one stretch to the next. Named phrases are found beside that, wherever their words
 stand consecutively.
 
 Defined results: a missing or empty text has no words, phrases or licences.
@@ -148,23 +148,31 @@ class Scanner:
         data = " ".join(words).encode()
         return Texts(np.frombuffer(data, dtype=np.uint8), np.array([0, len(data)])).words(ALPHANUMERIC).hashes()
 
-    def licences(self, words: list[int], start: int) -> list[dict]:
-        """Spans of one stretch of known words that begins at word ``start`` of its text."""
-        chains: dict[int, list[list[int]]] = {}  # by template: start, end, end in the template, words covered
-        for end, length, state in self.automaton.runs(words):
-            for template, place in self.automaton.ends[state]:
-                if length < min(LEAST_RUN, self.sizes[template]):
-                    continue
-                mine = chains.setdefault(template, [])
-                before = mine[-1] if mine else None
-                if before and place - length >= before[2] and 0 <= end - length - before[1] <= MOST_GAP:
-                    before[1:] = [end, place, before[3] + length]
-                else:
-                    mine.append([end - length, end, place, length])
-        return [
-            {"label": self.labels[t], "start": start + a, "stop": start + b, "share": covered / self.sizes[t]}
-            for t, mine in chains.items() for a, b, _, covered in mine if covered >= LEAST_SHARE * self.sizes[t]
-        ]
+    def licences(self, stretches: list[tuple[int, list[int]]]) -> list[dict]:
+        """Spans in one text, from its stretches of known words, each with the place of its first word."""
+        open_: dict[int, list[tuple[int, int, int, int]]] = {}  # by template: start, end, end in the template, words covered
+        full: dict[int, list[tuple[int, int, int, int]]] = {}
+        for first, words in stretches:
+            for end, length, state in self.automaton.runs(words):
+                start, end = first + end - length, first + end
+                for template, place in self.automaton.ends[state]:
+                    if length < min(LEAST_RUN, self.sizes[template]):
+                        continue
+                    near = open_[template] = [c for c in open_.get(template, []) if start - c[1] <= MOST_GAP]
+                    best = (start, end, place, length)
+                    for a, b, before, covered in near:
+                        # Words that the chain has already, in the text or in the template, count once.
+                        again = max(0, b - start, before - (place - length))
+                        if again < length and start + again - b <= MOST_GAP and covered + length - again > best[3]:
+                            best = (a, end, place, covered + length - again)
+                    near.append(best)
+                    if best[3] >= LEAST_SHARE * self.sizes[template]:
+                        mine = full.setdefault(template, [])
+                        if not mine or best[0] >= mine[-1][1]:
+                            mine.append(best)
+                        elif best[3] > mine[-1][3]:
+                            mine[-1] = best
+        return [{"label": self.labels[t], "start": a, "stop": b, "share": covered / self.sizes[t]} for t, mine in full.items() for a, b, _, covered in mine]
 
     def __call__(self, texts: Texts) -> dict:
         words = texts.words(ALPHANUMERIC)
@@ -190,9 +198,12 @@ class Scanner:
         end = np.flatnonzero(known[:-1] & (~known[1:] | new_text))
         long = end - begin >= self.least
         number = self.number[slot]
+        stretches: dict[int, list[tuple[int, list[int]]]] = {}
         for i, j in zip(begin[long].tolist(), end[long].tolist()):
             text = int(words.text[i])
-            spans[text] += self.licences(number[i:j].tolist(), i - int(words.first[text]))
+            stretches.setdefault(text, []).append((i - int(words.first[text]), number[i:j].tolist()))
+        for text, known_words in stretches.items():
+            spans[text] = self.licences(known_words)
         place = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64())]))
         span = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("stop", pa.int64()), ("share", pa.float64())]))
         return {"n_words": words.count, "phrases": pa.array(phrases, place), "licences": pa.array(spans, span)}

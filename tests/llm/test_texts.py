@@ -224,6 +224,20 @@ def test_main_text_leaves_out_furniture():
     assert [main_text.main_text(x) for x in ("", "just text", "<p>a<br>b", "<script>x</script>")] == ["", "just text", "a b", ""]
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_main_text_keeps_an_articles_lists_of_links(element):
+    links = "<ul><li><a href=x>First source</a><li><a href=y>Second source</a></ul><table><tr><td><a href=z>Ann</a><td><a href=z>Bo</a></table>"
+    text = "A long paragraph that tells the story of the article in many words, so that it is dense."
+    page = f"<body><nav><a href=x>Home</a></nav><{element}><h1>Title</h1><p>{text}</p><p>{text}</p>{links}</{element}><footer>End</footer></body>"
+    assert main_text.main_text(page) == f"Title {text} {text} First source Second source Ann Bo"
+
+
+def test_main_text_leaves_out_links_beside_the_article():
+    links, text = "<ul><li><a href=x>Other page</a><li><a href=y>One more</a></ul>", "Many words of plain text without any link. " * 3
+    page = f"<body><div><p>{text}</p>{links}<article><p>{text}</p>{links}</article></div></body>"
+    assert main_text.main_text(page).split() == f"{text} {text} Other page One more".split()
+
+
 def test_shards_are_even_and_few_rows_move(spark, documents, rows):
     many = spark.range(4000).withColumnRenamed("id", "doc_id")
     shards = {n: {r.doc_id: (r.shard, r.slot) for r in sharding.assign_shards(many, ["doc_id"], n).collect()} for n in (10, 11)}

@@ -4,7 +4,8 @@ Every block of a page has a density: characters outside links per tag. A block
 whose children have the largest sum of densities holds the article. From there the
 path to the body is followed: the outermost block on it that is denser than the body
 itself belongs to the article too, so a title or part beside the densest block is kept.
-Blocks that are page furniture by their element, role or name carry no text.
+Blocks that are page furniture by their element, role or name carry no text, nor do
+lists and tables of links beside an article element. Those in the article are kept.
 
 Defined results: a missing or empty page, or one without such text, gives "".
 """
@@ -160,9 +161,30 @@ def main_text(page: str) -> str:
     return " ".join(_lines(chosen))
 
 
+def _beside_article(top: Block) -> set[Block]:
+    """Blocks of links in ``top`` that lie outside its article elements; none if it has no such element or is in one."""
+    b: Block | None = top
+    while b:
+        if b.name == "article":
+            return set()
+        b = b.parent
+    links, holders, waiting = set(), set(), [top]
+    while waiting:
+        b = waiting.pop()
+        inner = [x for x in b.parts if isinstance(x, Block) and not x.furniture]
+        holder = b if any(x.name == "article" and x.chars > 0 for x in inner) else None
+        while holder and holder not in holders:
+            holders.add(holder)
+            holder = holder.parent
+        waiting += [x for x in inner if x.name != "article"]
+        links |= {x for x in inner if x.name in ("ul", "ol", "dl", "div", "table") and x.tags > 3 and x.link_chars > 0.9 * x.chars}
+    return links - holders if holders else set()
+
+
 def _lines(top: Block) -> list[str]:
     out: list[str] = []
     line: list[str] = []
+    beside = _beside_article(top)
     waiting: list[str | Block | None] = [top]
     while waiting:
         x = waiting.pop()
@@ -172,7 +194,7 @@ def _lines(top: Block) -> list[str]:
         if line:
             out += "".join(line).split()
             line = []
-        if x is not None and not x.furniture and not (x is not top and x.chars and x.link_chars > 0.9 * x.chars and x.name in ("ul", "ol", "dl", "div", "table") and x.tags > 3):
+        if x is not None and not x.furniture and x not in beside:
             waiting += [None, *reversed(x.parts)]
     return out + "".join(line).split()
 

@@ -21,6 +21,15 @@ def test_stages_follow_one_another(spark, tmp_path):
     assert counts[0] > counts[1] > counts[2] == counts[3] >= counts[4] == counts[5] > counts[0] / 2
 
 
+def test_rows_that_share_a_doc_id_are_told_apart_by_text(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    texts = [" ".join(f"{x}{i}" for i in range(200)) for x in "abcd"]
+    rows = [(1, texts[0]), (2, texts[0] + " more"), (2, texts[1]), (2, texts[2]), (2, texts[2]), (3, texts[3]), (None, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, texts[0]), (2, texts[1]), (2, texts[2]), (3, texts[3]), (0, texts[3])])
+
+
 def test_digests_are_those_of_the_tokens(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     row = queries.document_contamination(spark, folder).where("not contaminated").first()

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.llm.texts import U64, UNTIL_SPACE, Texts, bit_filter, free_shuffles, in_filter, mix, per_text, run_hash
+from tillsight.llm.texts import U64, UNTIL_SPACE, Texts, bit_filter, in_filter, mix, per_text, run_hash, settled
 from tillsight.session import checkpoint_root
 
 _SALTS = [U64(0xA0761D6478BD642F), U64(0xE7037ED1A0B428DB)]
@@ -268,20 +268,18 @@ def near_duplicates(documents: DataFrame, like: Similarity = Similarity()) -> Da
     vertices = rows.where("id != 0").groupBy("id").agg(F.min("doc_id").alias("rank"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
 
     per_signature = Window.partitionBy("signature")
-    shared = (
+    shared = settled(
         per_text(documents, [], "id bigint, signatures array<bigint>", signed)
         .select(F.explode("signatures").alias("signature"), "id")
         .select("signature", "id", F.min("id").over(per_signature).alias("lead"), F.max("id").over(per_signature).alias("last"))
-        .where("lead != last").drop("last").checkpoint()
+        .where("lead != last").drop("last")
     )
-    free_shuffles(documents.sparkSession)
     # First each set with the leading one of its signature: large groups of near copies become one component.
     may_link = _may_link(like)
     led = shared.where("id != lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
     a, b = (vertices.select(F.col("id").alias(x), F.col("size").alias(f"{x}_size"), F.col("sketch").alias(f"{x}_sketch")) for x in "ab")
-    pairs = led.join(a, "a").join(b, "b").where(may_link).select("a", "b").checkpoint()
-    links = _links(documents, pairs, like).checkpoint()
-    free_shuffles(documents.sparkSession)
+    pairs = settled(led.join(a, "a").join(b, "b").where(may_link).select("a", "b"))
+    links = settled(_links(documents, pairs, like))
     found = components(vertices, links)
 
     # Then what is left: pairs with a common signature that are still in different components.

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.llm.texts import STEP, U64, Texts, free_shuffles, mix, per_text, ranks
+from tillsight.llm.texts import STEP, U64, Texts, mix, per_text, ranks, settled
 from tillsight.session import checkpoint_root
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -92,7 +92,7 @@ def repeated_strings(documents: DataFrame, length: int = 50, columns: tuple[str,
         return work
 
     same_leader, same_content = Window.partitionBy("leader"), Window.partitionBy("leader", "content")
-    found = (
+    found = settled(
         per_text(rows.select("doc_id", F.xxhash64("text").alias("text_id"), "text"), ["doc_id", "text_id"], "found array<struct<leader bigint, content bigint, start int, strings int>>", find)
         .select("doc_id", "text_id", F.inline("found"))
         .select("*", F.min("doc_id").over(same_leader).alias("first_doc"), F.max("doc_id").over(same_leader).alias("last_doc"))
@@ -100,9 +100,8 @@ def repeated_strings(documents: DataFrame, length: int = 50, columns: tuple[str,
         .select("*", F.min("content").over(same_leader).alias("low"), F.max("content").over(same_leader).alias("high"), F.min("doc_id").over(same_content).alias("holder"))
         .select("doc_id", "text_id", (F.col("doc_id") > F.col("holder")).alias("held"), (F.col("low") != F.col("high")).alias("differ"), F.expr("start * 65536L + strings").alias("run"))
         .where("held or differ").groupBy("doc_id", "text_id")
-        .agg(F.collect_list(F.when(F.col("held"), F.col("run"))).alias("gone"), F.collect_list(F.when(~F.col("held"), F.col("run"))).alias("open")).checkpoint()
+        .agg(F.collect_list(F.when(F.col("held"), F.col("run"))).alias("gone"), F.collect_list(F.when(~F.col("held"), F.col("run"))).alias("open"))
     )
-    free_shuffles(documents.sparkSession)
 
     def rank_strings():
         def run(batches):

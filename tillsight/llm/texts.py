@@ -7,7 +7,6 @@ whatever the batch holds. A missing text counts as empty.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -204,7 +203,19 @@ def in_filter(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[(bit >> U64(6)).astype(np.int64)] >> (bit & U64(63))) & U64(1) != 0
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Lets Spark delete the shuffle files of finished steps now, not at the driver's next garbage collection."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+#: Has Spark delete a query's shuffle files when the query ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def settled(rows: DataFrame) -> DataFrame:
+    """A checkpoint of ``rows`` whose shuffle files are deleted at once, not at a later garbage collection.
+
+    Nothing reads them again: all later steps start from the checkpoint.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(CLEAN_UP)
+    conf.set(CLEAN_UP, "true")
+    try:
+        return rows.select("*").checkpoint()
+    finally:
+        conf.set(CLEAN_UP, before)

@@ -11,9 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import bpe, decontamination, language, licenses, main_text, near_duplicates, quality, repeated_text, sharding, token_counts
+from tillsight.llm import alignment, bpe, decontamination, language, licenses, main_text, near_duplicates, quality, repeated_text, sharding, token_counts, token_files
+from tillsight.session import work_dir
 
-WORD_BPE, PIECES = "word_bpe_49k.json", "piece_bpe_32k.model"
+WORD_BPE, BYTE_BPE, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +99,15 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataF
 def document_token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Words and unigram tokens of every document."""
     return token_counts.count_tokens(table(spark, folder, "documents"), vocabulary or tokenizer_file(PIECES))
+
+
+def document_token_files(spark: SparkSession, folder: str, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
+    """Token ids of all documents written to packed files in doc_id order and read back; where each document stands there."""
+    path = work_dir(spark, "token-files")
+    token_files.write(table(spark, folder, "documents"), tokenizer or tokenizer_file(WORD_BPE), path, end_id)
+    return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str, byte_tokens: str | None = None, piece_tokens: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual each correspondence is in the corpus."""
+    return alignment.correspondence(table(spark, folder, "documents"), byte_tokens or tokenizer_file(BYTE_BPE), piece_tokens or tokenizer_file(PIECES))

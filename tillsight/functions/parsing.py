@@ -8,7 +8,9 @@ dots ('P1,234.50' reads 1234.50), and a date must be a real ``yyyy-MM-dd``.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,38 +55,32 @@ def read_date(c) -> Column:
     return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
 
 
-def _accent_table() -> tuple[str, str, str]:
-    """Latin letters with diacritics and their base letters, derived from Unicode decomposition.
+@cache
+def _accents() -> tuple[str, str]:
+    """Lower-case letters that Unicode composes of a letter and combining marks, then all marks; and the letters' bases.
 
-    Returns (letters, bases, marks): ``letters[i]`` folds to ``bases[i]``, and
-    the combining marks in ``marks`` are dropped.
+    The final sigma counts as a sigma, since only its place in a word makes it one.
     """
-    src, dst = [], []
-    for block in (range(0x00C0, 0x0250), range(0x1E00, 0x1F00)):
-        for cp in block:
-            ch = chr(cp)
-            base = "".join(x for x in unicodedata.normalize("NFD", ch) if not unicodedata.combining(x))
-            base = base.lower()
-            if len(base) == 1 and base != ch.lower():
-                src.append(ch)
-                dst.append(base)
-    marks = "".join(chr(cp) for cp in range(0x0300, 0x0370))
-    return "".join(src), "".join(dst), marks
-
-
-_LETTERS, _BASES, _MARKS = _accent_table()
+    letters, marks = {"\u03c2": "\u03c3"}, []
+    for ch in map(chr, range(0x80, sys.maxunicode + 1)):
+        if unicodedata.combining(ch):
+            marks.append(ch)
+        elif unicodedata.decomposition(ch):
+            parts = unicodedata.normalize("NFD", ch)
+            if len(parts) > 1 and all(map(unicodedata.combining, parts[1:])):
+                letters[ch] = parts[0]
+    return "".join([*letters, *marks]), "".join(letters.values())
 
 
 def fold_text(c) -> Column:
-    """Lower-case text with combining marks stripped, so 'PIÑA' and 'pina' compare equal."""
-    return F.translate(F.lower(_col(c)), _LETTERS + _MARKS, _BASES)
+    """Lower-case text with combining marks stripped, so 'PIÑA' and 'pina' compare equal, as do 'МОЙ' and 'мои'."""
+    return F.translate(F.lower(_col(c)), *_accents())
 
 
 def fold_literal(s: str) -> str:
     """``fold_text`` for a Python string (the search term)."""
-    table = {ord(a): b for a, b in zip(_LETTERS, _BASES)}
-    table.update({ord(m): None for m in _MARKS})
-    return s.lower().translate(table)
+    letters, bases = _accents()
+    return s.lower().translate({ord(a): bases[i : i + 1] for i, a in enumerate(letters)})
 
 
 def contains_folded(c, term: str) -> Column:

@@ -9,6 +9,8 @@ business date 2025-06-30.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import (
@@ -418,11 +420,15 @@ def last_login_job(spark, location, output=None):
     return latest
 
 
-def stock_change_audit_job(spark, location):
+def stock_change_audit_job(spark, location, output=None):
+    """Audit rows of all stock changes; those not yet in the audit table under ``output`` are added to it.
+
+    Unless told otherwise, each store location has one lasting table under the checkpoint root.
+    """
     s = _store(spark, location, "stock_movements", "products")
     rows = audit.stock_change_audit(s.stock_movements, s.products)
-    output = work_dir(spark, "audit")
-    rows.write.mode("append").parquet(f"{output}/audit_log.parquet")
+    output = output or f"{checkpoint_root(spark).rstrip('/')}/audit-{zlib.crc32(location.rstrip('/').encode()):08x}"
+    sinks.append_new(rows, f"{output}/audit_log.parquet", "movement_id")
     return rows
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.exact import conform
 
 BOM = "\ufeff"
+#: Text comes back as it was: spaces at its ends stay, and empty text, in quotes, is not NULL.
+CSV = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def export_csv(df: DataFrame, path: str, bom: bool = True) -> bool:
@@ -21,30 +24,14 @@ def export_csv(df: DataFrame, path: str, bom: bool = True) -> bool:
         return False
     first = df.columns[0]
     out = df.withColumnRenamed(first, BOM + first) if bom else df
-    (
-        out.coalesce(1)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("emptyValue", "")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    out.coalesce(1).write.mode("overwrite").options(**CSV).csv(path)
     return True
 
 
 def read_csv_report(spark, path: str, ddl: str) -> DataFrame:
     """Read back a CSV written by ``export_csv``, typed by ``ddl``."""
-    return (
-        spark.read.schema(ddl)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    # NULL is read where nothing stands, not where empty text stands in quotes.
+    return spark.read.schema(ddl).options(**CSV, multiLine=True, nullValue="\0").csv(path)
 
 
 def export_json(df: DataFrame, path: str) -> None:
@@ -125,6 +112,16 @@ def history_report(heads: DataFrame, lines: DataFrame) -> DataFrame:
     return conform(out, "sale_date date, headers bigint, lines bigint, completed_total decimal(24,2)")
 
 
+def append_new(rows: DataFrame, path: str, key: str) -> None:
+    """Append the rows whose ``key`` the lasting table at ``path`` does not hold yet, so that a rerun adds nothing twice."""
+    try:
+        rows = rows.join(rows.sparkSession.read.parquet(path).select(key), key, "left_anti").select(rows.columns)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    rows.write.mode("append").parquet(path)
+
+
 def write_store(tables: dict, location: str) -> None:
     """Persist snapshots and new rows as ``<location>/<name>.parquet``; each run writes to a new location."""
     for name, df in tables.items():

@@ -10,6 +10,7 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,19 +41,20 @@ def check_schema(name: str, stored) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
-_CHECKED: set[tuple[str, str]] = set()
-
-
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one store table with its declared schema, failing on a missing or mistyped column.
 
-    The stored schema is checked once per path and process; only file
-    footers are read for it, and the scan itself stays lazy.
+    Executors read the footers of all files for it, so one file with another type
+    fails the job too; the scan itself stays lazy.
     """
     path = table_path(location, name)
-    if (name, path) not in _CHECKED:
-        check_schema(name, spark.read.parquet(path).schema)
-        _CHECKED.add((name, path))
+    try:
+        stored = spark.read.option("mergeSchema", True).parquet(path).schema
+    except Py4JJavaError as clash:
+        if "CANNOT_MERGE_SCHEMAS" not in str(clash):
+            raise
+        raise SchemaMismatch(f"table {name}: its files differ in a column's type") from clash
+    check_schema(name, stored)
     return spark.read.schema(nullable_schema(name)).parquet(path)
 
 

@@ -15,13 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import (
     audit,
+    baskets,
     checkout,
     dashboard,
+    forecast,
+    journal,
     ledgers,
     lookups,
     maintenance,
     posting,
     quality,
+    receivables,
     reports,
     security,
 )
@@ -540,3 +544,29 @@ def live_payment_mix_job(spark, location):
     out, chk = _stream_dirs(spark, "live-mix")
     live.live_sales(spark, location, out, chk)
     return live.read_live_payment_mix(spark, out)
+
+
+# Planning and accounts.
+def bought_together_report(spark, location, min_share=0.001):
+    s = _store(spark, location, "transactions", "transaction_items")
+    return baskets.bought_together(s.transactions, s.transaction_items, min_share)
+
+
+def credit_aging_report(spark, location, as_of=AS_OF):
+    s = _store(spark, location, "credit_ledger", "transactions")
+    return receivables.credit_aging(s.credit_ledger, s.transactions, as_of)
+
+
+def daily_receivables_report(spark, location):
+    s = _store(spark, location, "credit_ledger", "transactions", "customers")
+    return receivables.daily_receivables(s.credit_ledger, s.transactions, s.customers)
+
+
+def demand_forecast_report(spark, location, as_of="2025-06-23"):
+    s = _store(spark, location, "transactions", "transaction_items", "products")
+    return forecast.demand_forecast(s.transactions, s.transaction_items, s.products, as_of)
+
+
+def daily_journal_report(spark, location):
+    s = _store(spark, location, "transactions", "credit_ledger", "expenses")
+    return journal.daily_journal(s.transactions, s.credit_ledger, s.expenses)

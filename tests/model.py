@@ -453,3 +453,139 @@ def user_upsert_model(location):
         else:
             out[r["seq"]] = (i, "none", True, None)
     return out
+
+
+def post_log_model(location):
+    """Every post about sales, products and customers applied one by one to one shared state."""
+    posts = table(location, "form_posts")
+    products = {p["id"]: dict(p) for p in table(location, "products")}
+    customers = {c["id"]: dict(c) for c in table(location, "customers")}
+    sales = {t["id"]: dict(t, lines=[]) for t in table(location, "transactions")}
+    for i in table(location, "transaction_items"):
+        if i["transaction_id"] in sales:
+            sales[i["transaction_id"]]["lines"].append((i["product_id"], i["quantity"]))
+    cats = {c["id"] for c in table(location, "categories")}
+    zero = Decimal("0.00")
+
+    def create(r, post):
+        rejected, lines = cart_lines(post["items"])
+        method = "cash" if post["payment_method"] is None else clean_text(post["payment_method"])
+        cid = read_int(post["customer_id"])
+        who = customers.get(cid)
+        if method not in METHODS:
+            return "bad_method"
+        if rejected:
+            return "empty_cart"
+        if method == "utang" and cid <= 0:
+            return "no_customer"
+        if method == "utang" and not (who and who["is_active"]):
+            return "bad_customer"
+        total, need = zero, {}
+        for _, pid, qty, disc in lines:
+            p = products.get(pid)
+            if not (p and p["is_active"]):
+                return "bad_product"
+            if p["stock_qty"] < qty:
+                return "short_stock"
+            total += line_total(p["sell_price"], qty, disc)
+            need[pid] = need.get(pid, 0) + qty
+        total = max(zero, total - read_money(post["discount_amount"]))
+        if method == "cash" and read_money(post["amount_tendered"]) < total:
+            return "short_tender"
+        if method == "utang" and who["balance"] + total > who["credit_limit"]:
+            return "over_limit"
+        if any(products[p]["stock_qty"] < q for p, q in need.items()):
+            return "out_of_stock"
+        for p, q in need.items():
+            products[p]["stock_qty"] -= q
+        owed = total if method == "utang" else zero
+        if owed:
+            who["balance"] += owed
+        sales[max(sales, default=0) + 1] = {"status": "completed", "grand_total": total, "payment_method": method, "customer_id": cid if cid > 0 else None, "lines": list(need.items())}
+        return -sum(need.values()), owed
+
+    def void(r, post):
+        h = sales.get(read_int(post["transaction_id"]))
+        if h is None:
+            return "not_found"
+        if h["status"] != "completed":
+            return "pending" if h["status"] == "pending" else "already_void"
+        h["status"] = "void"
+        for p, q in h["lines"]:
+            if p in products:
+                products[p]["stock_qty"] += q
+        owed = h["grand_total"] if h["payment_method"] == "utang" and h["customer_id"] is not None else zero
+        if h["customer_id"] in customers:
+            customers[h["customer_id"]]["balance"] -= owed
+        return sum(q for _, q in h["lines"]), -owed
+
+    def restock(r, post):
+        p, q = products.get(read_int(post["product_id"])), read_int(post["qty"])
+        if q <= 0:
+            return "bad_qty"
+        if p is None:
+            return "bad_product"
+        p["stock_qty"] += q
+        return q, zero
+
+    def credit(r, post):
+        who, amount = customers.get(read_int(post["customer_id"])), read_money(post["amount"])
+        if amount <= 0:
+            return "bad_amount"
+        if who is None:
+            return "unknown_customer"
+        if r["action"] == "pay":
+            if who["balance"] <= 0:
+                return "no_debt"
+            amount = -min(amount, who["balance"])
+        elif who["balance"] + amount > who["credit_limit"]:
+            return "over_limit"
+        who["balance"] += amount
+        return 0, amount
+
+    def save_product(r, post):
+        i, barcode = read_int(post["id"]), _txt(post, "barcode") or None
+        if _txt(post, "name") == "":
+            return "no_name"
+        if read_int(post["category_id"]) not in cats:
+            return "no_category"
+        if read_money(post["sell_price"]) <= 0:
+            return "bad_price"
+        if barcode is not None and any(q["barcode"] == barcode and k != i for k, q in products.items()):
+            return "duplicate_barcode"
+        new = {"barcode": barcode, "sell_price": read_money(post["sell_price"]), "name": _txt(post, "name")}
+        if i <= 0:
+            products[max(products, default=0) + 1] = new | {"is_active": True, "stock_qty": read_int(post["stock_qty"])}
+        elif i in products:
+            products[i].update(new)
+        return 0, zero
+
+    def save_customer(r, post):
+        i = read_int(post["id"])
+        if _txt(post, "name") == "":
+            return "no_name"
+        limit = Decimal("500.00") if post["credit_limit"] is None else read_money(post["credit_limit"])
+        if i <= 0:
+            customers[max(customers, default=0) + 1] = {"credit_limit": limit, "balance": zero, "is_active": True}
+        elif i in customers:
+            customers[i]["credit_limit"] = limit
+        return 0, zero
+
+    def delete(r, post):
+        row = {"products": products, "customers": customers}[r["page"]].get(read_int(post["id"]))
+        if row is None:
+            return "not_found"
+        row["is_active"] = False
+        return 0, zero
+
+    steps = {
+        ("transactions", "create"): create, ("transactions", "void"): void, ("products", "restock"): restock, ("customers", "pay"): credit, ("customers", "add-charge"): credit,
+        ("products", "save"): save_product, ("customers", "save"): save_customer, ("products", "delete"): delete, ("customers", "delete"): delete,
+    }
+    out = {}
+    for r in sorted(posts, key=lambda r: r["seq"]):
+        step = steps.get((r["page"], r["action"]))
+        if step and r["seq"] not in out:
+            done = step(r, r["post"])
+            out[r["seq"]] = (r["page"], r["action"], False, done, 0, zero) if isinstance(done, str) else (r["page"], r["action"], True, None, *done)
+    return out, products, customers, sales

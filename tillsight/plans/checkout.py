@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.exact import conform
@@ -97,3 +98,31 @@ def checkout_batch(s) -> co.CheckoutBatch:
         products=apply_stock(s.products, moves),
         customers=apply_balances(s.customers, ledger.select("customer_id", F.col("amount").alias("delta"))),
     )
+
+
+def checkout_rejects(s) -> DataFrame:
+    """Every refused checkout: seq, stage, reason, and the cart line and product at fault, if it is a line.
+
+    A request refused for lack of stock names the first line that, with the lines of the
+    same product before it, asks for more than earlier admitted requests left.
+    """
+    reqs = co.checkout_requests(s.form_posts)
+    checkpoint_root(s.form_posts.sparkSession)
+    lines = co.explode_carts(reqs).checkpoint()
+    checks = co.validate_sales(reqs, lines, s.products, s.customers).checkpoint()
+    orders = co.price_orders(reqs, co.price_lines(lines, s.products))
+    valid = checks.where("valid").select("seq")
+    demands = co.admission_demands(valid, lines, orders, co.request_fields(reqs), s.products, s.customers).checkpoint()
+    admitted = co.admit_sales(valid, demands).checkpoint()
+
+    taken = prefix_sums(
+        demands.where("kind = 'p'").join(admitted, "seq"), ["rid"], ["seq"], {"taken": F.when(F.col("admitted"), F.col("need"))}, chunk=seq_chunk(), inclusive=False
+    ).where("reason = 'out_of_stock'").select("seq", F.col("rid").alias("product_id"), (F.col("cap") - F.col("taken")).alias("left"))
+    asked = F.sum("quantity").over(Window.partitionBy("seq", "product_id").orderBy("line_no"))
+    short = lines.join(taken, ["seq", "product_id"]).withColumn("asked", asked).where("asked > left").groupBy("seq").agg(F.min("line_no").alias("failed_line"))
+
+    refused = checks.where("not valid").select("seq", F.lit("validation").alias("stage"), "reason", "failed_line").unionByName(
+        admitted.where("not admitted").join(short, "seq", "left").select("seq", F.lit("admission").alias("stage"), "reason", "failed_line")
+    )
+    named = lines.select("seq", F.col("line_no").alias("failed_line"), "product_id")
+    return conform(refused.join(named, ["seq", "failed_line"], "left"), "seq bigint, stage string, reason string, failed_line int, product_id bigint")

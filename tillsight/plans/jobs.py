@@ -24,8 +24,10 @@ from tillsight.operators import (
     lookups,
     maintenance,
     posting,
+    posts,
     quality,
     receivables,
+    replay,
     reports,
     security,
 )
@@ -570,3 +572,24 @@ def demand_forecast_report(spark, location, as_of="2025-06-23"):
 def daily_journal_report(spark, location):
     s = _store(spark, location, "transactions", "credit_ledger", "expenses")
     return journal.daily_journal(s.transactions, s.credit_ledger, s.expenses)
+
+
+def apply_post_log_job(spark, location, output=None):
+    """Apply the whole post log in order to one shared state; stores new rows and snapshots and returns a row per request."""
+    done = replay.replay(_store(spark, location, "form_posts", "categories", "products", "customers", "transactions", "transaction_items", "stock_movements", "credit_ledger"))
+    _persist(spark, "post-log", output, {
+        "new_transactions": done.headers, "new_transaction_items": done.lines, "voided_transactions": done.voided,
+        "new_stock_movements": done.movements, "new_credit_ledger": done.ledger, "products": done.products, "customers": done.customers,
+    })
+    return done.result
+
+
+def checkout_rejects_job(spark, location):
+    s = _store(spark, location, "form_posts", "products", "customers")
+    return plan_checkout.checkout_rejects(s)
+
+
+def double_submits_job(spark, location, seconds=5):
+    """Forms sent twice by accident, with what the repeats did when the whole log is applied."""
+    s = _store(spark, location, "form_posts", "categories", "products", "customers", "transactions", "transaction_items", "stock_movements", "credit_ledger")
+    return posts.double_submits(s.form_posts, replay.replay(s).result, seconds)

@@ -158,7 +158,8 @@ class TextIds:
 
 def write(documents: DataFrame, tokenizer: str, path: str, end_id: int) -> None:
     """Encodes all texts, ends each with ``end_id`` and writes the ids under ``path`` in ascending doc_id order."""
-    rows = documents.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text").select(F.spark_partition_id().alias("part"), "doc_id", "text")
+    # Spark samples the range's key on the driver, so the texts have no part in it.
+    rows = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").select(F.spark_partition_id().alias("part"), "doc_id", "text")
     key = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches):

@@ -35,7 +35,7 @@ def _key(row):
 
 def duck_rows(location: str, sql: str):
     con = duckdb.connect()
-    for t in STORE_TABLES:
+    for t in (*STORE_TABLES, "item_arrivals"):
         path = os.path.join(location, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

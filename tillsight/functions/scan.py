@@ -64,6 +64,29 @@ def prefix_sums(
     return out.drop(*drop)
 
 
+def runs(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], state: Sequence[str], chunk: Column, sums: dict[str, Column] | None = None
+) -> DataFrame:
+    """Each key's unbroken runs, in ``order``, of rows that agree in all ``state`` columns.
+
+    A run has the keys, its state, ``began`` and ``until`` (the ``order`` columns of
+    its first and last row, as structs) and the ``sums`` over its rows. Runs are formed
+    within each chunk first, so that only these, not the rows, meet in one task per key.
+    """
+    keys, state, sums = list(keys), list(state), sums or {}
+    out = df.select(
+        *keys, *state, chunk.alias("__chunk"), F.struct(*order).alias("began"), F.struct(*order).alias("until"), *(v.alias(n) for n, v in sums.items())
+    )
+    for part in ([*keys, "__chunk"], keys):
+        ordered = Window.partitionBy(*part).orderBy("began")
+        now = F.struct(*state)
+        out = out.withColumn("__new", (~now.eqNullSafe(F.lag(now).over(ordered))).cast("int"))
+        out = out.withColumn("__run", F.sum("__new").over(ordered)).groupBy(*part, "__run").agg(
+            *(F.first(c).alias(c) for c in state), F.min("began").alias("began"), F.max("until").alias("until"), *(F.sum(n).alias(n) for n in sums)
+        )
+    return out.drop("__run")
+
+
 def floored_balances(
     df: DataFrame,
     keys: Sequence[str],

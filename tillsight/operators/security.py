@@ -101,11 +101,29 @@ def throttled_attempts(form_posts: DataFrame, max_attempts: int = 5, seconds: in
     end of the chunk before, until none do. A burst from one session is
     therefore spread over many tasks, and the result is the sequential one.
     """
-    checkpoint_root(form_posts.sparkSession)
+    return _numbered(requests(form_posts, "login", "login"), max_attempts, seconds)
+
+
+def lockouts(attempts: DataFrame, max_attempts: int = 5, seconds: int = 300) -> DataFrame:
+    """Windows in which a session was denied the login page, from its attempts (``seq``, keys and ``event_ts``)."""
+    # Who never tried more often than allowed was never denied.
+    often = attempts.groupBy(*_KEYS).count().where(F.col("count") > max_attempts).select(*_KEYS)
+    attempts = attempts.join(often, _KEYS, "left_semi")
+    numbered = _numbered(attempts, max_attempts, seconds).join(attempts.select("seq", "event_ts"), "seq")
+    out = numbered.groupBy(*_KEYS, "window_start").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if("denied").alias("denied"),
+        F.min(F.when(F.col("denied"), F.col("event_ts"))).alias("locked_at"), F.max("event_ts").alias("last_attempt"),
+    ).where("denied > 0")
+    return conform(
+        out, "session_id string, ip_address string, window_start timestamp_ntz, attempts bigint, denied bigint, "
+        "locked_at timestamp_ntz, last_attempt timestamp_ntz",
+    )
+
+
+def _numbered(attempts: DataFrame, max_attempts: int, seconds: int) -> DataFrame:
+    checkpoint_root(attempts.sparkSession)
     hour = F.date_trunc("hour", "event_ts").cast("timestamp_ntz")
-    attempts = requests(form_posts, "login", "login").select(
-        "seq", "session_id", "ip_address", "event_ts", hour.alias("chunk")
-    ).checkpoint()
+    attempts = attempts.select("seq", "session_id", "ip_address", "event_ts", hour.alias("chunk")).checkpoint()
     none = F.lit(None).cast("timestamp_ntz")
     starts = attempts.groupBy(*_KEYS, "chunk").agg(none.alias("start_ts"), F.lit(0).alias("start_n"))
     # A key whose attempts fall in one chunk starts with no open window: nothing to settle.

@@ -19,6 +19,7 @@ from tillsight.operators import (
     checkout,
     dashboard,
     forecast,
+    history,
     journal,
     ledgers,
     lookups,
@@ -486,43 +487,44 @@ def end_of_day_close_job(spark, location, output=None):
     return spark.read.schema(close.summary.schema).parquet(f"{output}/summary")
 
 
-def _stream_dirs(spark, name):
-    base = work_dir(spark, name)
+def _stream_dirs(spark, name, output):
+    """Results and checkpoint of a stream; a job that is given the ``output`` of an earlier run goes on where it ended."""
+    base = (output or work_dir(spark, name)).rstrip("/")
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def ingest_form_posts_job(spark, location):
-    out, chk = _stream_dirs(spark, "post-log")
+def ingest_form_posts_job(spark, location, output=None):
+    out, chk = _stream_dirs(spark, "post-log", output)
     live.ingest_form_posts(spark, location, out, chk)
     return live.read_post_log(spark, out)
 
 
-def live_sales_job(spark, location):
-    out, chk = _stream_dirs(spark, "live-sales")
+def live_sales_job(spark, location, output=None):
+    out, chk = _stream_dirs(spark, "live-sales", output)
     live.live_sales(spark, location, out, chk)
     return live.read_live_sales(spark, out)
 
 
-def live_inventory_job(spark, location):
-    out, chk = _stream_dirs(spark, "live-inventory")
+def live_inventory_job(spark, location, output=None):
+    out, chk = _stream_dirs(spark, "live-inventory", output)
     live.live_inventory(spark, location, out, chk)
     return live.read_live_inventory(spark, out, _store(spark, location, "products").products)
 
 
-def live_transaction_status_job(spark, location):
-    out, chk = _stream_dirs(spark, "live-status")
+def live_transaction_status_job(spark, location, output=None):
+    out, chk = _stream_dirs(spark, "live-status", output)
     live.live_transaction_status(spark, location, out, chk)
     return live.read_transaction_status(spark, out, _store(spark, location, "transactions").transactions)
 
 
-def live_credit_job(spark, location):
-    out, chk = _stream_dirs(spark, "live-credit")
+def live_credit_job(spark, location, output=None):
+    out, chk = _stream_dirs(spark, "live-credit", output)
     live.live_credit(spark, location, _store(spark, location, "customers").customers, out, chk)
     return live.read_live_credit(spark, out)
 
 
-def live_cash_fund_job(spark, location):
-    out, chk = _stream_dirs(spark, "live-fund")
+def live_cash_fund_job(spark, location, output=None):
+    out, chk = _stream_dirs(spark, "live-fund", output)
     live.live_cash_fund(spark, location, out, chk)
     return live.read_live_cash_fund(spark, out, _store(spark, location, "cash_fund").cash_fund)
 
@@ -542,12 +544,31 @@ def closing_stock_job(spark, location):
     return ledgers.closing_stock(_store(spark, location, "stock_movements").stock_movements)
 
 
-def live_payment_mix_job(spark, location):
-    out, chk = _stream_dirs(spark, "live-mix")
+def live_payment_mix_job(spark, location, output=None):
+    out, chk = _stream_dirs(spark, "live-mix", output)
     live.live_sales(spark, location, out, chk)
     return live.read_live_payment_mix(spark, out)
 
 
+def live_top_products_job(spark, location, k=5, output=None):
+    out, chk = _stream_dirs(spark, "live-products", output)
+    live.live_top_products(spark, location, _store(spark, location, "transactions").transactions, out, chk)
+    return live.read_top_products(spark, out, k)
+
+
+def live_receivables_job(spark, location, output=None):
+    out, chk = _stream_dirs(spark, "live-receivables", output)
+    customers = _store(spark, location, "customers").customers
+    live.live_credit(spark, location, customers, out, chk)
+    return live.read_live_receivables(spark, out, customers)
+
+
+def live_lockouts_job(spark, location, max_attempts=5, seconds=300, output=None):
+    out, chk = _stream_dirs(spark, "live-lockouts", output)
+    live.live_lockouts(spark, location, out, chk)
+    return live.read_lockouts(spark, out, max_attempts, seconds)
+
+
 # Planning and accounts.
 def bought_together_report(spark, location, min_share=0.001):
     s = _store(spark, location, "transactions", "transaction_items")
@@ -593,3 +614,30 @@ def double_submits_job(spark, location, seconds=5):
     """Forms sent twice by accident, with what the repeats did when the whole log is applied."""
     s = _store(spark, location, "form_posts", "categories", "products", "customers", "transactions", "transaction_items", "stock_movements", "credit_ledger")
     return posts.double_submits(s.form_posts, replay.replay(s).result, seconds)
+
+
+# The store's past, and its records held against each other.
+def product_history_report(spark, location):
+    s = _store(spark, location, "transactions", "transaction_items")
+    return history.product_history(s.transactions, s.transaction_items)
+
+
+def stockout_losses_report(spark, location, as_of=AS_OF):
+    return history.stockout_losses(_store(spark, location, "stock_movements").stock_movements, as_of)
+
+
+def close_revisions_report(spark, location):
+    s = _store(spark, location, "transactions", "transaction_items")
+    return history.close_revisions(s.transactions, s.transaction_items, spark.read.parquet(table_path(location, "item_arrivals")))
+
+
+def month_end_position_report(spark, location):
+    tables = ("products", "stock_movements", "transactions", "transaction_items", "credit_ledger", "customers", "cash_fund")
+    s = _store(spark, location, *tables)
+    return history.month_end_position(*(getattr(s, t) for t in tables))
+
+
+def reconcile_postings_report(spark, location):
+    tables = ("transactions", "transaction_items", "stock_movements", "credit_ledger")
+    s = _store(spark, location, *tables)
+    return history.reconcile_postings(*(getattr(s, t) for t in tables))

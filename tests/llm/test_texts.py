@@ -232,6 +232,51 @@ def test_main_text_keeps_an_articles_lists_of_links(element):
     assert main_text.main_text(page) == f"Title {text} {text} First source Second source Ann Bo"
 
 
+@pytest.mark.parametrize("part, kept", [
+    ('<h2 id="social-impact">Social impact</h2>', "Social impact"),
+    ('<section id="comments"><h2 id="related-work">Related work</h2></section>', "Related work"),
+    ('<div class="comment-free">Quiet</div>', "Quiet"),
+    ('<div data-id="ad">Data</div>', "Data"),
+    ("<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> hold</p>", "Let x=2 hold"),
+    ('<p>one<span class="ad">Buy <span>this</span> now</span>s, two</p>', "ones, two"),
+    ('<p>one <b class="ad">Buy <i class="ad">this</b></i> two</p>', "one two"),
+    ('<p>one <span class="ad">never closed</p><p>two</p>', "one two"),
+    ('<div class="ad">Buy</div><div id="comments">First!</div><nav>Up</nav><ul role="navigation"><li>Next</ul>', ""),
+])
+def test_main_text_keeps_all_of_an_article_but_its_furniture(part, kept):
+    text = "Many words of plain text without any link. " * 3
+    page = f'<body><div class="site-header">Shop</div><article><p>{text}</p>{part}<p>{text}</p></article><div id="page-footer">End</div></body>'
+    assert main_text.main_text(page) == " ".join(f"{text} {kept} {text}".split())
+
+
+def test_main_text_equals_the_text_that_pages_were_built_from():
+    rng = random.Random(5)
+
+    def words():
+        return " ".join(rng.choice(["ad", "menu", "Zoë", "x", "long", "sentence", "footer"]) for _ in range(rng.randint(1, 9)))
+
+    def block(depth):
+        """Markup and the lines of text in it."""
+        kind = rng.choice(["p", "h2", "ad", "line", *["div", "section", "ul"] * (depth < 4)])
+        if kind == "ad":
+            return f"<div class='ad'><p>{words()}</p></div>", []
+        if kind in ("p", "h2", "line"):
+            a, b = words(), words()
+            tag = "div" if kind == "line" else kind
+            return f"<{tag} id='share-menu-{depth}'>{a} <em>{b}</em><span class='ad'><span>{words()}</span></span></{tag}>", [f"{a} {b}"]
+        inner = [block(depth + 1) for _ in range(rng.randint(1, 4))]
+        item = "li" if kind == "ul" else "div"
+        return f"<{kind}>" + "".join(f"<{item}>{m}</{item}>" for m, _ in inner) + f"</{kind}>", [x for _, t in inner for x in t]
+
+    for _ in range(300):
+        blocks = [block(0) for _ in range(6)]
+        title = "A title that is long enough to be found, " * 3
+        page = f"<html><body><nav>{words()}</nav><article><h1>{title}</h1>{''.join(m for m, _ in blocks)}</article><footer>{words()}</footer></body></html>"
+        want = " ".join([title.strip(), *(x for _, t in blocks for x in t)])
+        got = main_text.main_text(page)
+        assert got == want, page
+
+
 def test_main_text_leaves_out_links_beside_the_article():
     links, text = "<ul><li><a href=x>Other page</a><li><a href=y>One more</a></ul>", "Many words of plain text without any link. " * 3
     page = f"<body><div><p>{text}</p>{links}<article><p>{text}</p>{links}</article></div></body>"

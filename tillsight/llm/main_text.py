@@ -6,6 +6,8 @@ path to the body is followed: the outermost block on it that is denser than the
 itself belongs to the article too, so a title or part beside the densest block is kept.
 Blocks that are page furniture by their element, role or name carry no text, nor do
 lists and tables of links beside an article element. Those in the article are kept.
+A name counts by any word in it outside the article element (``cookie-notice``), but
+only as a whole inside it (``ad``, not ``ad-hoc``); names of headings never count.
 
 Defined results: a missing or empty page, or one without such text, gives "".
 """
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from tillsight.llm.texts import Texts, per_text
 
 #: Elements that never hold the article.
-FURNITURE = frozenset("head title nav footer aside form script style noscript template iframe svg math button select textarea object dialog menu".split())
+FURNITURE = frozenset("head title nav footer aside form script style noscript template iframe svg annotation annotation-xml button select textarea object dialog menu".split())
 #: Their content is not markup.
 RAW = frozenset("script style textarea title noscript template iframe".split())
 #: Words in class, id or role that mark furniture.
@@ -31,7 +33,11 @@ NAMES = frozenset(
     "respond reply replies disqus login search pagination pager toolbar widget complementary contentinfo".split()
 )
 #: Elements inside a line of text; they count as tags but are no blocks.
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset(
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+    "math menclose mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An opening tag ends an open element of these kinds.
 ENDS = {x: {"p"} for x in "address article blockquote div dl fieldset figure h1 h2 h3 h4 h5 h6 hr main ol p pre section table ul".split()}
@@ -40,18 +46,19 @@ ENDS |= {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "t
 WALLS = frozenset("table ul ol dl article section div main body td th blockquote".split())
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)|display\s*:\s*none", re.I)
 
 
 class Block:
-    __slots__ = ("name", "parent", "parts", "chars", "link_chars", "tags", "furniture")
+    __slots__ = ("name", "parent", "parts", "chars", "link_chars", "tags", "furniture", "in_article", "nested")
 
     def __init__(self, name: str, parent: Block | None, furniture: bool = False):
         self.name, self.parent, self.furniture = name, parent, furniture
         self.parts: list[str | Block] = []
         self.chars = self.link_chars = 0
-        self.tags = 1
+        self.tags = self.nested = 1
+        self.in_article = name in ("article", "main") or bool(parent and parent.in_article)
 
     def density(self) -> float:
         return (self.chars - self.link_chars) / self.tags
@@ -61,13 +68,17 @@ def _is_furniture(name: str, attributes: str, block: Block) -> bool:
     if name in FURNITURE:
         return True
     if name == "header":  # a page's header; an article's own holds its title
-        while block and block.name not in ("article", "main"):
-            block = block.parent
-        return block is None
+        return not block.in_article
     if not attributes or name in ("html", "body", "article", "main"):
         return False
-    words = {w for m in NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return not words.isdisjoint(NAMES) or bool(HIDDEN.search(attributes))
+    for m in NAMED.finditer(attributes):
+        kind, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
+        # Ids of headings, and of the sections they open, are made from the article's own words.
+        if kind != "role" and name in HEADINGS or kind == "id" and block.in_article and name != "div":
+            continue
+        if not NAMES.isdisjoint(value.split() if block.in_article else re.split(r"[^a-z]+", value)):
+            return True
+    return bool(HIDDEN.search(attributes))
 
 
 def parse(page: str) -> Block:
@@ -97,7 +108,14 @@ def parse(page: str) -> Block:
         if m[1]:
             if name == "a":
                 links = max(0, links - 1)
-            elif name not in INLINE:
+            if name in INLINE:  # only furniture is a block here
+                open_ = block
+                while open_.name in INLINE and open_.name != name:
+                    open_ = open_.parent
+                if open_.name == name:
+                    open_.nested -= 1
+                    block = block if open_.nested else open_.parent
+            else:
                 open_ = block
                 while open_.parent and open_.name != name:
                     open_ = open_.parent
@@ -112,8 +130,13 @@ def parse(page: str) -> Block:
         if name in INLINE:
             block.tags += 1
             links += name == "a"
-            if not _is_furniture(name, m[3], block):
-                continue
+            if block.name == name:
+                block.nested += 1
+            elif _is_furniture(name, m[3], block):
+                inner = Block(name, block, True)
+                block.parts.append(inner)
+                block = inner
+            continue
         open_ = block
         while name in ENDS and open_.parent and open_.name not in WALLS - ENDS[name]:
             if open_.name in ENDS[name]:
@@ -124,11 +147,6 @@ def parse(page: str) -> Block:
             close = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = close.end() if close else end
             continue
-        if name in INLINE:  # furniture in a line of text: left out up to its end
-            close = re.compile(rf"</{name}\s*>", re.I).search(page, at)
-            at = close.end() if close else at
-            links -= name == "a"
-            continue
         block.parts.append(new)
         blocks.append(new)
         block = new
@@ -191,6 +209,8 @@ def _lines(top: Block) -> list[str]:
         if isinstance(x, str):
             line.append(x)
             continue
+        if x is not None and x.name in INLINE:
+            continue
         if line:
             out += "".join(line).split()
             line = []

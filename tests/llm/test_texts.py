@@ -176,6 +176,17 @@ def test_texts_of_small_groups_are_judged(spark):
     assert {r.doc_id: r.kept for r in got} == {1: True, 2: True, 3: True, 4: False, 5: False}
 
 
+def test_bands_move_little_with_each_text(spark):
+    def band(texts):
+        rows = [("latin", "en", 7, 4.0 + 0.01 * (i % 5), 0.0, 0.5 + 0.01 * (i % 3)) for i in range(texts)]
+        df = spark.createDataFrame(rows, "script string, tongue string, length_class int, chars_per_token double, byte_share double, token_entropy double")
+        return quality._bands(df).first().bands.chars_per_token
+
+    widths = [high - low for low, high in map(band, (1, 28, 29, 30, 31, 3000))]
+    assert widths == sorted(widths, reverse=True) and widths[-1] < 0.05
+    assert all(a - b < 0.1 * a for a, b in pairwise(widths[1:5]))
+
+
 def test_automaton_accepts_exactly_the_runs_of_its_sequences():
     rng = random.Random(1)
     sequences = [[rng.randrange(3) for _ in range(rng.randrange(1, 14))] for _ in range(5)]

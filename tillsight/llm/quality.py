@@ -6,11 +6,11 @@ for each language and doubling of length, the middle half of all texts, widened
 on both sides by ``WIDEN`` times its width. A text outside a band is rejected,
 as is one with too few words or too much repetition.
 
-A group of under ``LEAST_TEXTS`` texts says little, so its texts are held against
-the first of these that has enough: the language with the neighbouring lengths
-too, the whole language, all texts of the script; or else fixed bands of the
-script. Statistics of few tokens vary more: under ``STEADY_TOKENS`` tokens bands
-are wider, in proportion to what is missing.
+A small group says little, so its bands are drawn towards those of the language with
+the neighbouring lengths too, these towards the whole language's, then all texts' of
+the script, then fixed limits of the script; the fewer texts, the further
+(``STEADY_TEXTS``). Statistics of few tokens vary more: under ``STEADY_TOKENS``
+tokens bands are wider, in proportion to what is missing.
 
 Defined results: a missing or empty text has no words and is rejected; rows
 without a language count as a language of their script (Latin or not).
@@ -38,14 +38,15 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 NOT_NEWLINE = np.arange(256) != 10
 #: Shorter texts have no steady token statistics.
 STEADY_TOKENS = 50
-LEAST_TEXTS = 30
+#: With so many texts a group's own bands weigh as much as those of the next wider group.
+STEADY_TEXTS = 30
 #: Texts of one language are dealt over so many parts when they meet its bands.
 SALTS = 64
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Measures of the token statistics, and the least width of the middle half.
 MEASURES = {"chars_per_token": 0.02, "byte_share": 0.01, "token_entropy": 0.02}
-#: Bands for scripts with few texts. Entropy counts from what is usual for the length; letters that the vocabulary lacks are bytes.
+#: What any text of a script may reach; scripts with few texts stay near it. Entropy counts from what is usual for the length; letters that the vocabulary lacks are bytes.
 FIXED = {
     "latin": {"chars_per_token": (1.2, 7.0), "byte_share": (0.0, 0.1), "token_entropy": (-1.0, 3.0)},
     "other": {"chars_per_token": (0.2, 7.0), "byte_share": (0.0, 1.0), "token_entropy": (-2.0, 3.0)},
@@ -119,7 +120,12 @@ def fertility(texts: Texts, pieces: tuple, chars: np.ndarray) -> dict[str, pa.Ar
 
 
 def _bands(rows: DataFrame) -> DataFrame:
-    """For each script, tongue and length class the bands that its texts are held against, null if fixed ones are."""
+    """For each script, tongue and length class the middle halves that its texts are held against.
+
+    From the fixed limits over the script, the tongue and near lengths to the class itself,
+    each group moves the bands of the wider one towards its own by its number of texts.
+    No number of texts switches from one band to another.
+    """
     own = ["script", "tongue", "length_class"]
 
     def group(level: int, name: str, length: Column) -> Column:
@@ -130,9 +136,22 @@ def _bands(rows: DataFrame) -> DataFrame:
     near = [group(1, "tongue", length + d) for d in (-1, 0, 1)]
     quarters = F.struct(*(F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES))
     member = rows.select(*MEASURES, F.explode(F.array(group(0, "tongue", length), *near, *wider)).alias("group"))
-    found = member.groupBy("group").agg(F.count("*").alias("texts"), quarters.alias("bands")).where(F.col("texts") >= LEAST_TEXTS)
+    found = member.groupBy("group").agg(F.count("*").alias("texts"), quarters.alias("bands"))
     asked = rows.select(*own).distinct().select(*own, F.explode(F.array(group(0, "tongue", length), near[1], *wider)).alias("group"))
-    return asked.join(found, "group", "left").groupBy(*own).agg(F.min_by("bands", F.when(F.col("texts").isNotNull(), F.col("group.level"))).alias("bands"))
+    levels = [F.any_value(F.when(F.col("group.level") == i, F.struct("texts", "bands")), True).alias(f"level{i}") for i in range(4)]
+
+    def blended(m: str) -> Column:
+        sides = []
+        for side, inner in enumerate((WIDEN, WIDEN + 1)):  # widened again, they are the fixed limits
+            latin, other = (low + (high - low) * inner / (2 * WIDEN + 1) for low, high in (FIXED["latin"][m], FIXED["other"][m]))
+            band = F.when(F.col("script") == "latin", latin).otherwise(other)
+            for i in (3, 2, 1, 0):
+                texts = F.col(f"level{i}.texts")
+                band = (texts * F.col(f"level{i}.bands.{m}")[side] + STEADY_TEXTS * band) / (texts + STEADY_TEXTS)
+            sides.append(band)
+        return F.array(*sides).alias(m)
+
+    return asked.join(found, "group").groupBy(*own).agg(*levels).select(*own, F.struct(*map(blended, MEASURES)).alias("bands"))
 
 
 def judge(documents: DataFrame, vocabulary: str, language: str = "lang") -> DataFrame:
@@ -164,8 +183,7 @@ def judge(documents: DataFrame, vocabulary: str, language: str = "lang") -> Data
     def within(m: str):
         low, high = F.col(f"bands.{m}")[0], F.col(f"bands.{m}")[1]
         slack = WIDEN * looser * F.greatest(high - low, F.lit(MEASURES[m]))
-        fixed = F.when(F.col("script") == "latin", level[m].between(*FIXED["latin"][m])).otherwise(level[m].between(*FIXED["other"][m]))
-        return F.when(F.col("bands").isNull(), fixed).otherwise(level[m].between(low - slack, high + slack))
+        return level[m].between(low - slack, high + slack)
 
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     fits = F.coalesce(reduce(and_, map(within, MEASURES)), F.lit(True))

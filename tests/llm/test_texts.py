@@ -184,7 +184,7 @@ def test_bands_move_little_with_each_text(spark):
 
     widths = [high - low for low, high in map(band, (1, 28, 29, 30, 31, 3000))]
     assert widths == sorted(widths, reverse=True) and widths[-1] < 0.05
-    assert all(a - b < 0.1 * a for a, b in pairwise(widths[1:5]))
+    assert all(a - b < 0.02 * widths[0] for a, b in pairwise(widths[1:5]))
 
 
 def test_automaton_accepts_exactly_the_runs_of_its_sequences():

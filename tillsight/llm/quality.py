@@ -146,8 +146,9 @@ def _bands(rows: DataFrame) -> DataFrame:
             latin, other = (low + (high - low) * inner / (2 * WIDEN + 1) for low, high in (FIXED["latin"][m], FIXED["other"][m]))
             band = F.when(F.col("script") == "latin", latin).otherwise(other)
             for i in (3, 2, 1, 0):
-                texts = F.col(f"level{i}.texts")
-                band = (texts * F.col(f"level{i}.bands.{m}")[side] + STEADY_TEXTS * band) / (texts + STEADY_TEXTS)
+                # By the square, since a few odd texts count in each of the four groups.
+                weight = F.pow(F.col(f"level{i}.texts") / STEADY_TEXTS, F.lit(2.0))
+                band = (weight * F.col(f"level{i}.bands.{m}")[side] + band) / (weight + 1)
             sides.append(band)
         return F.array(*sides).alias(m)
 

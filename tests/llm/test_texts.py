@@ -86,6 +86,16 @@ def test_signatures_do_not_depend_on_the_other_texts_of_a_slice(k, percent):
         assert a & b and (a, b) == (set(what[who == 0].tolist()), set(what[who == 1].tolist()))
 
 
+@pytest.mark.parametrize(("k", "percent"), [(3, 90), (5, 80)])
+def test_turns_share_out_all_signatures(k, percent):
+    like, rng = near_duplicates.Similarity(k, percent), np.random.default_rng(5)
+    sizes = [1, 7, 40, 300, 2000]
+    owner, shingles = np.repeat(np.arange(5), sizes), rng.integers(1 << 63, size=sum(sizes), dtype=np.uint64)
+    whole = sorted(zip(*(x.tolist() for x in near_duplicates.signatures(owner, shingles, 5, like))))
+    turns = [list(zip(*(x.tolist() for x in near_duplicates.signatures(owner, shingles, 5, like, t, 4)))) for t in range(4)]
+    assert sorted(sum(turns, [])) == whole and max(map(len, turns)) < len(whole) / 3
+
+
 def test_near_copies_link_across_a_band_limit_and_partitions(spark):
     words = [f"w{i}" for i in range(1105)]
     rows = [(1, " ".join(words[:1084])), (2, " ".join(words))]

@@ -20,6 +20,7 @@ without a doc_id are never the smallest of their class unless all are.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -112,8 +113,12 @@ def set_ids(owner: np.ndarray, shingles: np.ndarray, n: int) -> np.ndarray:
     return np.where(size > 0, mix(total + size), U64(0))
 
 
-def signatures(owner: np.ndarray, shingles: np.ndarray, n: int, like: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """PartEnum signatures of the sets: the text of each and its hash."""
+#: Signatures are compared in so many turns. Each shuffles its share of them, which is deleted before the next.
+TURNS = 3
+
+
+def signatures(owner: np.ndarray, shingles: np.ndarray, n: int, like: Similarity, turn: int = 0, turns: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """PartEnum signatures of the sets: the text of each and its hash. Each of the ``turns`` has the parts that fall to it."""
     size = np.bincount(owner, minlength=n)
     if not size.any():
         return np.empty(0, dtype=np.int64), np.empty(0, dtype=U64)
@@ -135,14 +140,18 @@ def signatures(owner: np.ndarray, shingles: np.ndarray, n: int, like: Similarity
         third = (place[mine] * (3 * parts[o]).astype(U64)) >> U64(32)
         cell = 3 * first[o] + third.astype(np.int64)
         cells = 3 * int(first[-1])
-        total, count = _sums(cell, value[mine], cells).reshape(-1, 3), np.bincount(cell, minlength=cells).reshape(-1, 3)
+        count = np.bincount(cell, minlength=cells).reshape(-1, 3)
         text = np.repeat(np.arange(n), parts)
         part = np.arange(int(first[-1])) - first[text]
+        # Equal bands and parts have the same turn, so sets meet in one as they would in all.
+        due = (band[text] + part) % turns == turn
+        now = due[cell // 3]
+        total = _sums(cell[now], value[mine][now], cells).reshape(-1, 3)
         empty = np.stack([count[:, a] + count[:, b] == 0 for a, b in ((0, 1), (0, 2), (1, 2))], axis=1)
         all_kept = np.bincount(text, weights=empty.any(axis=1), minlength=n) > spare
         label = mix((band[text].astype(U64) << U64(32)) + part.astype(U64) * U64(4))
         for j, (a, b) in enumerate(((0, 1), (0, 2), (1, 2))):
-            keep = ~empty[:, j] | all_kept[text]
+            keep = due & (~empty[:, j] | all_kept[text])
             who.append(text[keep])
             what.append(mix(mix(total[keep, a] + label[keep]) + total[keep, b] + U64(j)))
     return np.concatenate(who), np.concatenate(what)
@@ -252,28 +261,34 @@ def near_duplicates(documents: DataFrame, like: Similarity = Similarity()) -> Da
 
         return work
 
-    def signed():
-        once = Once()
+    def signed(turn: int):
+        def make():
+            once = Once()
 
-        def work(texts: Texts) -> dict:
-            owner, shingles = shingle_sets(texts, like.words)
-            ids = set_ids(owner, shingles, len(texts))
-            new = once.new(ids)[owner]
-            who, what = signatures(owner[new], shingles[new], len(texts), like)
-            return {"id": ids.view(np.int64), "signatures": _lists(who, what, len(texts))}
+            def work(texts: Texts) -> dict:
+                owner, shingles = shingle_sets(texts, like.words)
+                ids = set_ids(owner, shingles, len(texts))
+                new = once.new(ids)[owner]
+                who, what = signatures(owner[new], shingles[new], len(texts), like, turn, TURNS)
+                return {"id": ids.view(np.int64), "signatures": _lists(who, what, len(texts))}
 
-        return work
+            return work
+
+        return make
 
     rows = per_text(documents, ["doc_id"], "n_shingles bigint, id bigint, sketch array<bigint>", sizes).checkpoint()
     vertices = rows.where("id != 0").groupBy("id").agg(F.min("doc_id").alias("rank"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
 
     per_signature = Window.partitionBy("signature")
-    shared = settled(
-        per_text(documents, [], "id bigint, signatures array<bigint>", signed)
-        .select(F.explode("signatures").alias("signature"), "id")
-        .select("signature", "id", F.min("id").over(per_signature).alias("lead"), F.max("id").over(per_signature).alias("last"))
-        .where("lead != last").drop("last")
-    )
+    shared = reduce(DataFrame.unionByName, [
+        settled(
+            per_text(documents, [], "id bigint, signatures array<bigint>", signed(turn))
+            .select(F.explode("signatures").alias("signature"), "id")
+            .select("signature", "id", F.min("id").over(per_signature).alias("lead"), F.max("id").over(per_signature).alias("last"))
+            .where("lead != last").drop("last")
+        )
+        for turn in range(TURNS)
+    ])
     # First each set with the leading one of its signature: large groups of near copies become one component.
     may_link = _may_link(like)
     led = shared.where("id != lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()

@@ -58,3 +58,11 @@ def test_empty_tables_give_empty_reports(spark, sf0001):
     assert history.month_end_position(*none.values()).collect() == []
     assert history.product_history(none["transactions"], none["transaction_items"]).collect() == []
     assert history.stockout_losses(none["stock_movements"]).collect() == []
+
+
+def test_tasks_that_reconcile_postings_grow_with_the_lines(spark, sf0001, monkeypatch):
+    s = load_store(spark, sf0001, ["transactions", "transaction_items", "stock_movements", "credit_ledger"])
+    want = sorted(map(str, history.reconcile_postings(s.transactions, s.transaction_items, s.stock_movements, s.credit_ledger).collect()))
+    monkeypatch.setattr(history, "LINES_PER_TASK", s.transaction_items.count() // 20)
+    got = history.reconcile_postings(s.transactions, s.transaction_items, s.stock_movements, s.credit_ledger)
+    assert got.rdd.getNumPartitions() > 20 and sorted(map(str, got.collect())) == want

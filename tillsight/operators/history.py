@@ -163,22 +163,29 @@ def month_end_position(
     )
 
 
+#: Sale lines that a task of ``reconcile_postings`` holds on average, beside about as many movements.
+LINES_PER_TASK = 250_000
+
+
 def reconcile_postings(
     transactions: DataFrame, transaction_items: DataFrame, stock_movements: DataFrame, credit_ledger: DataFrame
 ) -> DataFrame:
     """Sales whose stock movements or credit charges are missing, doubled or wrong.
 
     ``issues`` names what disagrees: ``sale`` and ``void`` by product, ``credit`` by sum and customer.
+    The number of tasks grows with the lines, so that the memory of one does not.
     """
+    tasks = 1 + transaction_items.count() // LINES_PER_TASK
     heads = transactions.select("id", "reference_no", "status", "customer_id", "payment_method", "grand_total")
-    lines = transaction_items.groupBy(F.col("transaction_id").alias("id"), "product_id").agg(F.sum("quantity").alias("units"))
-    moves = stock_movements.where("type in ('sale', 'void')").groupBy(F.col("reference").alias("reference_no"), "product_id").agg(
+    lines = transaction_items.select(F.col("transaction_id").alias("id"), "product_id", F.col("quantity").cast("bigint").alias("units"))
+    moves = stock_movements.where("type in ('sale', 'void') and reference is not null").select(F.col("reference").alias("reference_no"), "product_id", "type", "qty_change")
+    moves = moves.repartition(tasks, "reference_no").groupBy("reference_no", "product_id").agg(
         F.sum(F.when(F.col("type") == "sale", -F.col("qty_change"))).alias("taken"),
         F.sum(F.when(F.col("type") == "void", F.col("qty_change"))).alias("returned"),
     )
     moves = moves.join(heads.select("id", "reference_no"), "reference_no").drop("reference_no")
     amounts = ("units", "taken", "returned")
-    goods = lines.unionByName(moves, allowMissingColumns=True).groupBy("id", "product_id").agg(
+    goods = lines.unionByName(moves, allowMissingColumns=True).repartition(tasks, "id").groupBy("id", "product_id").agg(
         *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in amounts)
     )
     goods = goods.groupBy("id").agg(
@@ -191,7 +198,7 @@ def reconcile_postings(
     )
     none = F.lit(0).cast("decimal(14,2)")
     on_credit = F.col("status").isin("completed", "void") & (F.col("payment_method") == "utang") & F.col("customer_id").isNotNull()
-    out = heads.join(goods, "id", "left").join(charges, "id", "left").fillna(0, [*amounts, "charged"])
+    out = heads.repartition(tasks, "id").join(goods, "id", "left").join(charges, "id", "left").fillna(0, [*amounts, "charged"])
     out = out.withColumn("owed", F.when(on_credit, F.col("grand_total")).otherwise(none))
     stranger = F.col("one").isNotNull() & ~(F.col("customer_id").eqNullSafe(F.col("one")) & F.col("customer_id").eqNullSafe(F.col("other")))
     found = {

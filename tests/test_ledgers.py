@@ -53,3 +53,25 @@ def test_credit_fold_in_small_chunks_matches_sequential_model(spark, location, w
     got = {r.seq: (r.accepted, r.reason, r.applied, r.balance_after) for r in
            ledgers.credit_batch(s, chunk_width=width).result.collect()}
     assert got == credit_model(location)
+
+
+def test_long_log_needs_no_rounds_for_customers_with_few_requests(spark, monkeypatch):
+    from tillsight.functions.scan import SEQ_CHUNK
+    from tillsight.operators import ledgers
+
+    monkeypatch.setattr(ledgers, "_settled_starts", lambda rows: pytest.fail("settles starts in rounds"))
+    rows = [(1, i * SEQ_CHUNK, "add-charge", 100, 50, 2500) for i in range(40)]
+    rows = spark.createDataFrame(rows, "customer_id long, seq long, kind string, amount_cents long, opening_cents long, limit_cents long")
+    got = [(r.accepted, r.balance_cents) for r in ledgers.chunked_credit_fold(rows).orderBy("seq").collect()]
+    assert got == [(i < 24, 50 + 100 * min(i + 1, 24)) for i in range(40)]
+
+
+def test_busy_customer_has_a_bounded_number_of_chunks(spark, monkeypatch):
+    from tillsight.operators import ledgers
+
+    seen, settle = [], ledgers._settled_starts
+    monkeypatch.setattr(ledgers, "_settled_starts", lambda rows: seen.append(rows.select("chunk").distinct().count()) or settle(rows))
+    rows = [(1, i, "add-charge", 1, 0, 150) for i in range(200)]
+    rows = spark.createDataFrame(rows, "customer_id long, seq long, kind string, amount_cents long, opening_cents long, limit_cents long")
+    assert ledgers.chunked_credit_fold(rows, 2).where("accepted").count() == 150
+    assert 1 < seen[0] <= ledgers.MOST_CHUNKS

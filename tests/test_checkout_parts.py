@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.model import cart_model, reference_model, throttle_model, void_model
-from tillsight.operators import checkout
+from tillsight.operators import checkout, posting
 from tillsight.plans import jobs
 from tillsight.sources.schemas import POST_STRUCT
 from tillsight.sources.store import load_store
@@ -73,3 +73,18 @@ def test_an_oversized_quantity_ends_no_batch(spark, sf0001):
     assert got[1] == "short_stock"
     orders = {r.seq: r.grand_total for r in checkout.price_orders(reqs, checkout.price_lines(lines, s.products)).collect()}
     assert orders[1] is None and orders[2] is not None
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_cart_element_is_parsed_once(spark):
+    # A made-up cart.
+    lines = checkout.explode_carts(checkout.checkout_requests(_posts(spark, ['[{"product_id":1,"quantity":2}]'])))
+    assert _plan(lines).count("from_json(StructField(product_id") == 1
+
+
+def test_voids_read_only_the_sales_that_requests_name(spark, location):
+    plan = _plan(posting.void_sales(load_store(spark, location)).result)
+    assert plan.count("Join LeftSemi") == 2

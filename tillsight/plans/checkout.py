@@ -21,15 +21,15 @@ def checkout_batch(s) -> co.CheckoutBatch:
     Every request gets a decision row; a reject carries the first failing
     check, or the admission reason.
     """
-    reqs = co.checkout_requests(s.form_posts)
-    lines = co.explode_carts(reqs)
-    fields = co.request_fields(reqs)
-    checks = co.validate_sales(reqs, lines, s.products, s.customers)
     checkpoint_root(s.form_posts.sparkSession)
-    checks = checks.checkpoint()
-    valid = checks.where("valid").select("seq")
+    # Each step below reads carts, fields and totals; stored, they are parsed once.
+    reqs = co.checkout_requests(s.form_posts).checkpoint()
+    lines = co.explode_carts(reqs).checkpoint()
+    fields = co.request_fields(reqs).checkpoint()
     priced = co.price_lines(lines, s.products)
-    orders = co.price_orders(reqs, priced)
+    orders = co.price_orders(reqs, priced).checkpoint()
+    checks = co.validate_sales(reqs, lines, s.products, s.customers, fields, orders).checkpoint()
+    valid = checks.where("valid").select("seq")
     demands = co.admission_demands(valid, lines, orders, fields, s.products, s.customers)
     admitted = co.admit_sales(valid, demands)
     ok = admitted.where("admitted").select("seq")
